@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The proof is a ``limit(max_rows + 1).count()`` on a dimension-sized
+    frame, which stops reading as soon as the bound is exceeded.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(small: bool, df: DataFrame) -> DataFrame:
+    """Hint a broadcast of ``df`` when its size bound has been proven."""
+    return F.broadcast(df) if small else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after proving that ``df`` has at most ``max_rows`` rows.
 
-    The proof is a ``limit(max_rows + 1).count()`` on the (small) dimension,
-    which stops reading as soon as the bound is exceeded. When the bound does
-    not hold, the frame is returned unhinted and Spark chooses a shuffle join,
-    so a dimension that grows with the data never overwhelms executor memory.
+    When the bound does not hold, the frame is returned unhinted and Spark
+    chooses a shuffle join, so a dimension that grows with the data never
+    overwhelms executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_if(proven_small(df, max_rows), df)
 
 
 def station_positions(catalog: DataFrame) -> DataFrame:
@@ -56,9 +67,10 @@ def attach_positions(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Readings of stations with a unique catalog position, with ``lat, lon``.
 
     The position table has one row per station, so the join never multiplies
-    a reading. It is broadcast when its size is proven small.
+    a reading. It is broadcast when the catalog's size is proven small (the
+    position table never has more rows than the catalog).
     """
-    return readings.join(bounded_broadcast(unique_positions(catalog)), "station", "inner")
+    return readings.join(broadcast_if(proven_small(catalog), unique_positions(catalog)), "station", "inner")
 
 
 def position_drop_counts(readings: DataFrame, catalog: DataFrame) -> DataFrame:
