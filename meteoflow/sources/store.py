@@ -41,6 +41,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of a table whose write has committed, oldest first."""
     fs, p = _hadoop_path(spark, root)
