@@ -108,9 +108,10 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def gaussian_kernel(distance: Column, bandwidth: float) -> Column:
+def gaussian_kernel(distance: Column, bandwidth: float | Column) -> Column:
     """exp(-(d/h)^2): no one-half factor and no normalising constant."""
-    return F.exp(-F.pow(distance / F.lit(float(bandwidth)), 2))
+    h = bandwidth if isinstance(bandwidth, Column) else F.lit(float(bandwidth))
+    return F.exp(-F.pow(distance / h, 2))
 
 
 def cyclic_chord(difference: Column, period: float) -> Column:

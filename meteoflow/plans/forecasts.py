@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.operators import backtest as B
 from meteoflow.operators import forecast as K
 from meteoflow.operators.stations import attach_positions, position_drop_counts, unique_positions
 from meteoflow.sources import tables as T
@@ -108,3 +109,19 @@ def run_kernel_forecast(spark: SparkSession, data_dir: str, output_path: str, se
     report = coordinate_drop_report(spark, data_dir)
     report["version"] = version
     return report
+
+
+def kernel_forecast_backtest_errors(spark: SparkSession, data_dir: str, day_hash_below: str = "005",
+                                    bandwidths: K.Bandwidths = K.Bandwidths()) -> DataFrame:
+    """Forecast held-out readings from strictly earlier history and report the
+    errors of both kernel methods (one row per method)."""
+    p = B.backtest_predictions(T.temperature(spark, data_dir), T.catalog(spark, data_dir), (bandwidths.distance,),
+                               (bandwidths.date,), (bandwidths.time,), day_hash_below)
+    return B.forecast_errors(p).drop("h_distance", "h_date", "h_time")
+
+
+def kernel_bandwidth_search(spark: SparkSession, data_dir: str, day_hash_below: str = "005") -> DataFrame:
+    """Errors of a grid of distance, date and time bandwidths on held-out
+    readings, ranked per method, with the best combination marked."""
+    return B.bandwidth_search(T.temperature(spark, data_dir), T.catalog(spark, data_dir),
+                              day_hash_below=day_hash_below)
