@@ -38,6 +38,9 @@ from meteoflow.operators.readings import (
 )
 from meteoflow.operators.stations import bounded_broadcast, members, station_positions
 
+# log2 of the register count of the distinct-count sketches.
+SKETCH_LG_K = 16
+
 # ---------------------------------------------------------------- row-wise views
 
 
@@ -118,12 +121,26 @@ def yearly_record_stations(temperature: DataFrame, first_year: int = 1950, last_
     return highs.unionByName(lows)
 
 
-def approx_yearly_reporting_stations(temperature: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct stations with a usable reading per year (HyperLogLog++)."""
+def approx_distinct(col: str, lg_config_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated distinct count from a DataSketches HLL sketch.
+
+    While a group holds few distinct values the sketch keeps their hashes
+    exactly (list and set modes), so small counts come out exact; larger
+    groups switch to 2^lg_config_k registers, whose relative standard error
+    is about 1.04 / sqrt(2^lg_config_k) (0.4% at the default 16). Sketches
+    merge map-side, so memory per group stays bounded however many rows it has.
+    Measurements are sketched by their text form, which is the same exactly
+    when the doubles are equal (the sketch takes integers, text or bytes).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col).cast("string"), lg_config_k)).cast("bigint")
+
+
+def approx_yearly_reporting_stations(temperature: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated number of distinct stations with a usable reading per year."""
     return (
         usable_readings(temperature)
         .groupBy(year_of("obs_date").alias("year"))
-        .agg(F.approx_count_distinct("station", relative_sd).cast("bigint").alias("n_stations"))
+        .agg(approx_distinct("station", lg_config_k).alias("n_stations"))
     )
 
 
@@ -162,12 +179,12 @@ def monthly_warm_distinct(temperature: DataFrame, first_year: int = 1950, last_y
 
 
 def approx_monthly_warm_distinct(temperature: DataFrame, first_year: int = 1950, last_year: int = 2014,
-                                 threshold: float = 10.0, relative_sd: float = 0.01) -> DataFrame:
+                                 threshold: float = 10.0, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct warm values per (year, month), one pass, bounded memory per group."""
     return (
         _warm(temperature, first_year, last_year, threshold)
         .groupBy("year", "month")
-        .agg(F.approx_count_distinct("value", relative_sd).cast("bigint").alias("n_distinct"))
+        .agg(approx_distinct("value", lg_config_k).alias("n_distinct"))
     )
 
 
