@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.columns import (
     clock_angle,
     exact_mean,
+    hashed_sample,
     month_of,
     season_angle,
     year_of,
@@ -450,3 +451,12 @@ def regional_yearly_extremes(temperature: DataFrame, region_members: DataFrame,
         .agg(F.max("hi").alias("max_temp"), F.min("lo").alias("min_temp"), F.count(F.lit(1)).alias("n_stations"))
     )
 
+
+
+def hashed_reading_sample(temperature: DataFrame) -> DataFrame:
+    """The reproducible one-in-ten sample of reading rows, all five columns unchanged.
+
+    The rule reads only station, date and time, so repeated rows are kept or
+    dropped together and the sample of a union is the union of the samples.
+    """
+    return temperature.select("station", "obs_date", "obs_time", "value", "quality").filter(hashed_sample())

@@ -31,6 +31,11 @@ def readings_clock_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.readings_clock_cycle(T.temperature(spark, data_dir))
 
 
+def hashed_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-in-ten sample of temperature readings, the same on every run and engine."""
+    return C.hashed_reading_sample(T.temperature(spark, data_dir))
+
+
 def yearly_temperature_extremes(spark: SparkSession, data_dir: str, first_year: int = 1950,
                                 last_year: int = 2014) -> DataFrame:
     """Highest and lowest temperature of each year over all stations."""
