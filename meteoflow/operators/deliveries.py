@@ -170,3 +170,38 @@ def apply_station_lines(catalog_positions: DataFrame, delivered_positions: DataF
         .select("station", "lat", "lon", F.lit("catalog").alias("source"))
     )
     return latest.unionByName(keep)
+
+
+# ------------------------------------------------------------------ stored history with lineage
+
+LINEAGE_COLUMNS = ["received_at", "line_no", "file_name"]
+HISTORY_DDL = ("station string, obs_date date, obs_time string, value double, quality string, "
+               "received_at timestamp, line_no bigint, file_name string")
+
+
+def with_lineage(history: DataFrame) -> DataFrame:
+    """History rows with empty lineage: they came from the stored history, not a delivery."""
+    return history.select(*READING_COLUMNS).withColumns(
+        {"received_at": F.lit(None).cast("timestamp"), "line_no": F.lit(None).cast("bigint"),
+         "file_name": F.lit(None).cast("string")}
+    )
+
+
+def month_key(date_col: str = "obs_date") -> F.Column:
+    """Partition key of the stored history: year * 100 + month."""
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def merge_with_lineage(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert delivered readings into history rows that carry lineage.
+
+    Rows that came from earlier deliveries compete again with the new ones,
+    so a delivery that arrives late never beats a later delivery of its slot;
+    rows without lineage are replaced whenever their slot has a delivery.
+    Applying the same deliveries again changes nothing.
+    """
+    candidates = current.filter(F.col("received_at").isNotNull()).unionByName(
+        delivered.select(*READING_COLUMNS, *LINEAGE_COLUMNS))
+    winners = latest_per_slot(candidates)
+    kept = current.filter(F.col("received_at").isNull()).join(winners.select(*SLOT), SLOT, "left_anti")
+    return kept.unionByName(winners.select(*kept.columns))

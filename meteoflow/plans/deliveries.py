@@ -9,6 +9,8 @@ so a job stopped at any point and restarted applies each delivery once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -17,7 +19,7 @@ from meteoflow.operators import deliveries as D
 from meteoflow.operators.readings import monthly_means, usable_readings
 from meteoflow.operators.stations import station_positions
 from meteoflow.sources import tables as T
-from meteoflow.sources.store import append_log, read_log, read_table, write_table
+from meteoflow.sources.store import append_log, latest_version, read_log, read_months, write_months
 
 DELIVERY_LOG_SCHEMA = T_.StructType(
     [T_.StructField("file_name", T_.StringType()), T_.StructField("received_at", T_.TimestampType())]
@@ -85,45 +87,100 @@ def _new_deliveries(spark: SparkSession, lines: DataFrame, log_root: str) -> Dat
     return lines.join(done, ["file_name", "received_at"], "left_anti")
 
 
+def _history_root(work_root: str) -> str:
+    return f"{work_root}/history"
+
+
+def _ensure_history(spark: SparkSession, base_history: DataFrame, root: str) -> None:
+    """Load the stored history into the month-partitioned table on first use."""
+    if latest_version(spark, f"{root}/manifest") is None:
+        base = D.with_lineage(base_history).withColumn("obs_month", D.month_key())
+        write_months(base, root, "obs_month", token="base", base_version=None)
+
+
+def _delivered_months(delivered: DataFrame) -> list[int]:
+    # Months touched by the deliveries: bounded by the calendar, not the data.
+    return [r[0] for r in delivered.select(D.month_key().alias("m")).distinct().collect()]
+
+
 def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history: DataFrame, kind: str,
                          work_root: str) -> dict:
     """Merge deliveries not merged before into the stored history of one kind.
 
-    State under ``work_root``: ``history`` (versioned table carrying the
-    winning delivery's received_at and line_no per delivered slot, so a
-    delivery arriving late never beats a later one), ``merged`` (log of merged
-    deliveries) and ``quarantine`` (rejected lines). Order of the steps:
-    new history version, quarantine, then the log entry. A stop before the
-    log entry only repeats an idempotent merge on restart.
+    State under ``work_root``: ``history`` (month-partitioned table whose
+    delivered rows carry received_at, line_no and file_name, so a delivery
+    arriving late never beats a later one), ``merged`` (log of merged
+    deliveries) and ``quarantine`` (rejected lines). Only the months touched by
+    the new deliveries are read and rewritten; the new version is published
+    atomically through its manifest. Order: history version, quarantine, log
+    entry; a stop before the log entry only repeats an idempotent merge.
     """
-    hist_root, log_root, q_root = (f"{work_root}/history", f"{work_root}/merged", f"{work_root}/quarantine")
-    current = read_table(spark, hist_root)
-    if current is None:
-        current = base_history.select(*D.READING_COLUMNS).withColumns(
-            {"received_at": F.lit(None).cast("timestamp"), "line_no": F.lit(None).cast("bigint"),
-             "file_name": F.lit(None).cast("string")}
-        )
+    root, log_root, q_root = _history_root(work_root), f"{work_root}/merged", f"{work_root}/quarantine"
+    _ensure_history(spark, base_history, root)
     new_lines = _new_deliveries(spark, D.of_kind(lines, kind), log_root)
     batch = new_lines.select("file_name", "received_at").distinct()
     if batch.isEmpty():
-        return {"merged_deliveries": 0}
+        return {"merged_deliveries": 0, "months": []}
     parsed = D.parse_reading_lines(new_lines)
     delivered = parsed.filter(F.col("reason").isNull()).select(*D.READING_COLUMNS, *D.SOURCE_COLUMNS)
-    # Winners among the history's earlier delivered rows and the new ones.
-    earlier = current.filter(F.col("received_at").isNotNull())
-    winners = D.latest_per_slot(earlier.unionByName(delivered))
-    kept = current.filter(F.col("received_at").isNull()).join(winners.select(*D.SLOT), D.SLOT, "left_anti")
-    version = write_table(kept.unionByName(winners.select(*kept.columns)), hist_root)
+    months = _delivered_months(delivered)
+    base_version = latest_version(spark, f"{root}/manifest")
+    current = read_months(spark, root, D.HISTORY_DDL, months, base_version)
+    merged = D.merge_with_lineage(current, delivered).withColumn("obs_month", D.month_key())
+    version = write_months(merged, root, "obs_month", token=uuid.uuid4().hex, base_version=base_version)
     append_log(parsed.filter(F.col("reason").isNotNull()).select(*D.SOURCE_COLUMNS, "line", "reason"), q_root)
     n = batch.count()
     append_log(batch, log_root)
-    return {"merged_deliveries": n, "version": version}
+    return {"merged_deliveries": n, "version": version, "months": sorted(months)}
 
 
 def read_merged_history(spark: SparkSession, work_root: str) -> DataFrame | None:
     """The five reading columns of the latest merged history version."""
-    h = read_table(spark, f"{work_root}/history")
-    return None if h is None else h.select(*D.READING_COLUMNS)
+    if latest_version(spark, f"{_history_root(work_root)}/manifest") is None:
+        return None
+    return read_months(spark, _history_root(work_root), D.HISTORY_DDL).select(*D.READING_COLUMNS)
+
+
+MEANS_DDL = "year bigint, month bigint, station string, avg_temp double"
+
+
+def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history: DataFrame, work_root: str,
+                             first_year: int = 1960, last_year: int = 2014) -> dict:
+    """Merge new temperature deliveries and keep a stored monthly mean table current.
+
+    The means table is month-partitioned like the history. Deliveries merged
+    but not yet refreshed (the ``refreshed`` log lags the ``merged`` log) name
+    the months to recompute, so a stop between the merge and the refresh is
+    caught up by the next run; only those months are read and rewritten.
+    """
+    means_root, refreshed_root = f"{work_root}/monthly_mean", f"{work_root}/refreshed"
+    run_merge_deliveries(spark, lines, base_history, "temperature", work_root)
+    hist_root = _history_root(work_root)
+
+    def means(rows: DataFrame) -> DataFrame:
+        m = monthly_means(usable_readings(rows, first_year, last_year))
+        return m.select("year", "month", "station", F.col("mean_temp").alias("avg_temp")).withColumn(
+            "obs_month", (F.col("year") * 100 + F.col("month")).cast("int"))
+
+    if latest_version(spark, f"{means_root}/manifest") is None:
+        write_months(means(read_months(spark, hist_root, D.HISTORY_DDL)), means_root, "obs_month", "base", None)
+        append_log(read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA), refreshed_root)
+        return {"refreshed_months": "all"}
+    pending = read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA).join(
+        read_log(spark, refreshed_root, DELIVERY_LOG_SCHEMA), ["file_name", "received_at"], "left_anti")
+    if pending.isEmpty():
+        return {"refreshed_months": []}
+    touched = D.parse_reading_lines(lines.join(pending, ["file_name", "received_at"], "left_semi"))
+    months = _delivered_months(touched.filter(F.col("reason").isNull()))
+    fresh = means(read_months(spark, hist_root, D.HISTORY_DDL, months))
+    base_version = latest_version(spark, f"{means_root}/manifest")
+    write_months(fresh, means_root, "obs_month", uuid.uuid4().hex, base_version, replaced_months=months)
+    append_log(pending, refreshed_root)
+    return {"refreshed_months": sorted(months)}
+
+
+def read_monthly_means(spark: SparkSession, work_root: str) -> DataFrame:
+    return read_months(spark, f"{work_root}/monthly_mean", MEANS_DDL)
 
 
 def run_delivery_ledger(spark: SparkSession, lines: DataFrame, ledger_root: str) -> int:

@@ -88,7 +88,7 @@ def write_table(df: DataFrame, root: str) -> int:
 def read_table(spark: SparkSession, root: str, version: int | None = None, schema=None) -> DataFrame | None:
     """The latest committed version of a table (or a given one); None if there is none."""
     v = version if version is not None else latest_version(spark, root)
-    if v is None:
+    if v is None or not path_exists(spark, f"{version_path(root, v)}/_SUCCESS"):
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version_path(root, v))
@@ -105,3 +105,67 @@ def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root)
+
+
+# ------------------------------------------------------------------ month-partitioned versioned tables
+
+_MANIFEST_SCHEMA = "month int, path string"
+
+
+def _manifest_root(root: str) -> str:
+    return f"{root.rstrip('/')}/manifest"
+
+
+def read_manifest(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The (month, path) rows of a committed version of a month-partitioned table."""
+    return read_table(spark, _manifest_root(root), version=version, schema=_MANIFEST_SCHEMA)
+
+
+def read_months(spark: SparkSession, root: str, schema, months: list[int] | None = None,
+                version: int | None = None) -> DataFrame:
+    """Rows of a month-partitioned table, optionally only of some months.
+
+    The manifest has one row per month, so listing the folders to read is a
+    small, calendar-bounded collect.
+    """
+    manifest = read_manifest(spark, root, version)
+    if manifest is None:
+        return spark.createDataFrame([], schema)
+    if months is not None:
+        manifest = manifest.filter(manifest["month"].isin(months))
+    paths = [r["path"] for r in manifest.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_months(df: DataFrame, root: str, month_col: str, token: str, base_version: int | None,
+                 version: int | None = None, replaced_months: list[int] | None = None) -> int:
+    """Write the months present in ``df`` as new folders and publish a new version.
+
+    The new version's manifest takes the base version's folders for every
+    month not in ``df`` and the new folders for the months in ``df``. The data
+    folders are written first; the version counts once its manifest commits,
+    so readers switch atomically and untouched months are never rewritten.
+    ``token`` names this write's folders; with an explicit ``version`` a
+    repeated write (a replayed streaming batch) replaces its own earlier attempt.
+    Months listed in ``replaced_months`` leave the table when ``df`` has no
+    rows for them.
+    """
+    spark = df.sparkSession
+    parts = f"{root.rstrip('/')}/parts/{token}"
+    df.write.mode("overwrite").partitionBy(month_col).parquet(parts)
+    fs, p = _hadoop_path(spark, parts)
+    prefix = f"{month_col}="
+    months = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+              if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    new_rows = spark.createDataFrame([(m, f"{parts}/{prefix}{m}") for m in months], _MANIFEST_SCHEMA)
+    base = read_manifest(spark, root, base_version)
+    if base is not None and replaced_months:
+        base = base.filter(~base["month"].isin(replaced_months))
+    manifest = new_rows if base is None else base.join(new_rows.select("month"), "month", "left_anti").unionByName(new_rows)
+    mroot = _manifest_root(root)
+    if version is None:
+        return write_table(manifest.coalesce(1), mroot)
+    manifest.coalesce(1).write.mode("overwrite").parquet(version_path(mroot, version))
+    return version

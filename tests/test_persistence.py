@@ -61,7 +61,7 @@ def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history):
     both = landing(spark, FIRST + SECOND)
     r2 = PD.run_merge_deliveries(spark, both, history, "temperature", work)
     assert r2["merged_deliveries"] == 1
-    assert PD.run_merge_deliveries(spark, both, history, "temperature", work) == {"merged_deliveries": 0}
+    assert PD.run_merge_deliveries(spark, both, history, "temperature", work)["merged_deliveries"] == 0
     got = spark_rows(PD.read_merged_history(spark, work))
     want = spark_rows(D.merge_into_history(history, D.accepted_readings(both, "temperature", first_only=False)))
     assert diff_rows(got, want) is None
@@ -95,3 +95,30 @@ def test_report_suite_writes_nine_folders_and_refuses_reuse(spark, small_dir, tm
     assert sorted(os.listdir(root)) == sorted(name for name, _ in first)
     again = suite.run_climate_reports(spark, small_dir, root)
     assert all(n is None for _, n in again)
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path, history):
+    work = str(tmp_path / "merge")
+    older = spark.createDataFrame([("7", dt.date(1999, 1, 1), "06:00:00", 1.0, "G")], history.schema)
+    PD.run_merge_deliveries(spark, landing(spark, FIRST), history.unionByName(older), "temperature", work)
+    manifest = {r["month"]: r["path"] for r in store.read_manifest(spark, f"{work}/history").collect()}
+    assert "/parts/base/" in manifest[199901]
+    assert "/parts/base/" not in manifest[201604]
+
+
+def test_refresh_monthly_mean_matches_full_recomputation(spark, tmp_path, small_dir):
+    from meteoflow.operators.readings import monthly_means, usable_readings
+    from meteoflow.sources import tables as T
+
+    work = str(tmp_path / "refresh")
+    lines = T.landing_lines(spark, small_dir)
+    base = T.temperature(spark, small_dir)
+    first_files = lines.filter(F.col("received_at") < dt.datetime(2016, 7, 1))
+    PD.run_refresh_monthly_mean(spark, first_files, base, work)
+    report = PD.run_refresh_monthly_mean(spark, lines, base, work)
+    assert report["refreshed_months"]
+    got = spark_rows(PD.read_monthly_means(spark, work))
+    merged = D.merge_into_history(base, D.accepted_readings(lines, "temperature", first_only=False))
+    want = spark_rows(monthly_means(usable_readings(merged, 1960, 2014)).select("year", "month", "station",
+                                                                                 "mean_temp"))
+    assert diff_rows(got, want) is None
