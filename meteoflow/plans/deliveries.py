@@ -19,7 +19,7 @@ from meteoflow.operators import deliveries as D
 from meteoflow.operators.readings import monthly_means, usable_readings
 from meteoflow.operators.stations import station_positions
 from meteoflow.sources import tables as T
-from meteoflow.sources.store import append_log, latest_version, read_log, read_months, write_months
+from meteoflow.sources.store import append_log, latest_version, read_log, read_months, start_months, write_months
 
 DELIVERY_LOG_SCHEMA = T_.StructType(
     [T_.StructField("file_name", T_.StringType()), T_.StructField("received_at", T_.TimestampType())]
@@ -91,11 +91,10 @@ def _history_root(work_root: str) -> str:
     return f"{work_root}/history"
 
 
-def _ensure_history(spark: SparkSession, base_history: DataFrame, root: str) -> None:
-    """Load the stored history into the month-partitioned table on first use."""
+def _ensure_history(spark: SparkSession, base_history_path: str, root: str) -> None:
+    """Start the month-keyed history from the stored history table (no copy)."""
     if latest_version(spark, f"{root}/manifest") is None:
-        base = D.with_lineage(base_history).withColumn("obs_month", D.month_key())
-        write_months(base, root, "obs_month", token="base", base_version=None)
+        start_months(spark, root, base_history_path)
 
 
 def _delivered_months(delivered: DataFrame) -> list[int]:
@@ -103,20 +102,20 @@ def _delivered_months(delivered: DataFrame) -> list[int]:
     return [r[0] for r in delivered.select(D.month_key().alias("m")).distinct().collect()]
 
 
-def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history: DataFrame, kind: str,
+def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history_path: str, kind: str,
                          work_root: str) -> dict:
     """Merge deliveries not merged before into the stored history of one kind.
 
-    State under ``work_root``: ``history`` (month-partitioned table whose
-    delivered rows carry received_at, line_no and file_name, so a delivery
-    arriving late never beats a later one), ``merged`` (log of merged
-    deliveries) and ``quarantine`` (rejected lines). Only the months touched by
-    the new deliveries are read and rewritten; the new version is published
-    atomically through its manifest. Order: history version, quarantine, log
+    State under ``work_root``: ``history`` (month-keyed table, starting as the
+    stored history at ``base_history_path``; delivered rows carry received_at,
+    line_no and file_name, so a delivery arriving late never beats a later
+    one), ``merged`` (log of merged deliveries) and ``quarantine`` (rejected
+    lines). Only the months touched by the new deliveries are read and
+    rewritten; the new version is published atomically through its manifest. Order: history version, quarantine, log
     entry; a stop before the log entry only repeats an idempotent merge.
     """
     root, log_root, q_root = _history_root(work_root), f"{work_root}/merged", f"{work_root}/quarantine"
-    _ensure_history(spark, base_history, root)
+    _ensure_history(spark, base_history_path, root)
     new_lines = _new_deliveries(spark, D.of_kind(lines, kind), log_root)
     batch = new_lines.select("file_name", "received_at").distinct()
     if batch.isEmpty():
@@ -125,9 +124,10 @@ def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history: Da
     delivered = parsed.filter(F.col("reason").isNull()).select(*D.READING_COLUMNS, *D.SOURCE_COLUMNS)
     months = _delivered_months(delivered)
     base_version = latest_version(spark, f"{root}/manifest")
-    current = read_months(spark, root, D.HISTORY_DDL, months, base_version)
-    merged = D.merge_with_lineage(current, delivered).withColumn("obs_month", D.month_key())
-    version = write_months(merged, root, "obs_month", token=uuid.uuid4().hex, base_version=base_version)
+    current = read_months(spark, root, D.HISTORY_DDL, months=months, version=base_version)
+    merged = D.merge_with_lineage(current, delivered)
+    version = write_months(merged, root, "obs_date", token=uuid.uuid4().hex, base_version=base_version,
+                           months=months)
     append_log(parsed.filter(F.col("reason").isNotNull()).select(*D.SOURCE_COLUMNS, "line", "reason"), q_root)
     n = batch.count()
     append_log(batch, log_root)
@@ -141,10 +141,10 @@ def read_merged_history(spark: SparkSession, work_root: str) -> DataFrame | None
     return read_months(spark, _history_root(work_root), D.HISTORY_DDL).select(*D.READING_COLUMNS)
 
 
-MEANS_DDL = "year bigint, month bigint, station string, avg_temp double"
+MEANS_DDL = "year bigint, month bigint, station string, avg_temp double, month_start date"
 
 
-def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history: DataFrame, work_root: str,
+def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history_path: str, work_root: str,
                              first_year: int = 1960, last_year: int = 2014) -> dict:
     """Merge new temperature deliveries and keep a stored monthly mean table current.
 
@@ -154,16 +154,16 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
     caught up by the next run; only those months are read and rewritten.
     """
     means_root, refreshed_root = f"{work_root}/monthly_mean", f"{work_root}/refreshed"
-    run_merge_deliveries(spark, lines, base_history, "temperature", work_root)
+    run_merge_deliveries(spark, lines, base_history_path, "temperature", work_root)
     hist_root = _history_root(work_root)
 
     def means(rows: DataFrame) -> DataFrame:
         m = monthly_means(usable_readings(rows, first_year, last_year))
         return m.select("year", "month", "station", F.col("mean_temp").alias("avg_temp")).withColumn(
-            "obs_month", (F.col("year") * 100 + F.col("month")).cast("int"))
+            "month_start", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1)))
 
     if latest_version(spark, f"{means_root}/manifest") is None:
-        write_months(means(read_months(spark, hist_root, D.HISTORY_DDL)), means_root, "obs_month", "base", None)
+        write_months(means(read_months(spark, hist_root, D.HISTORY_DDL)), means_root, "month_start", "base", None)
         append_log(read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA), refreshed_root)
         return {"refreshed_months": "all"}
     pending = read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA).join(
@@ -172,15 +172,15 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
         return {"refreshed_months": []}
     touched = D.parse_reading_lines(lines.join(pending, ["file_name", "received_at"], "left_semi"))
     months = _delivered_months(touched.filter(F.col("reason").isNull()))
-    fresh = means(read_months(spark, hist_root, D.HISTORY_DDL, months))
+    fresh = means(read_months(spark, hist_root, D.HISTORY_DDL, months=months))
     base_version = latest_version(spark, f"{means_root}/manifest")
-    write_months(fresh, means_root, "obs_month", uuid.uuid4().hex, base_version, replaced_months=months)
+    write_months(fresh, means_root, "month_start", uuid.uuid4().hex, base_version, months=months)
     append_log(pending, refreshed_root)
     return {"refreshed_months": sorted(months)}
 
 
 def read_monthly_means(spark: SparkSession, work_root: str) -> DataFrame:
-    return read_months(spark, f"{work_root}/monthly_mean", MEANS_DDL)
+    return read_months(spark, f"{work_root}/monthly_mean", MEANS_DDL, date_col="month_start").drop("month_start")
 
 
 def run_delivery_ledger(spark: SparkSession, lines: DataFrame, ledger_root: str) -> int:

@@ -14,9 +14,11 @@ restart after a failure skips them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d{8})$")
 
@@ -107,7 +109,14 @@ def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-# ------------------------------------------------------------------ month-partitioned versioned tables
+# ------------------------------------------------------------------ month-keyed versioned tables
+#
+# A month-keyed table is a list of data folders plus, per version, a manifest
+# of (month, path) rows saying which folder holds the current rows of each
+# calendar month (month = year * 100 + month of a date column). A row with a
+# NULL month names the default folder for every month not listed; a row with
+# a NULL path marks a month that has no rows. Version 1 can point the default
+# at an existing table, so starting from a stored history copies nothing.
 
 _MANIFEST_SCHEMA = "month int, path string"
 
@@ -116,56 +125,110 @@ def _manifest_root(root: str) -> str:
     return f"{root.rstrip('/')}/manifest"
 
 
+def month_of_date(date_col: str) -> F.Column:
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def _next_month(m: int) -> int:
+    return m + 89 if m % 100 == 12 else m + 1
+
+
+def _month_start(m: int) -> dt.date:
+    return dt.date(m // 100, m % 100, 1)
+
+
+def _in_months(date_col: str, months: list[int]) -> F.Column:
+    """Predicate for dates in a list of months.
+
+    One date range from the first to the last month reaches the Parquet scan;
+    a set lookup on the month key then keeps exactly the listed months.
+    """
+    if not months:
+        return F.lit(False)
+    lo, hi = min(months), max(months)
+    in_range = (F.col(date_col) >= F.lit(_month_start(lo))) & (F.col(date_col) < F.lit(_month_start(_next_month(hi))))
+    return in_range & month_of_date(date_col).isin(sorted(set(months)))
+
+
+def _not_in_months(date_col: str, months: list[int]) -> F.Column:
+    if not months:
+        return F.lit(True)
+    return ~month_of_date(date_col).isin(sorted(set(months)))
+
+
 def read_manifest(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The (month, path) rows of a committed version of a month-partitioned table."""
+    """The (month, path) rows of a committed version of a month-keyed table."""
     return read_table(spark, _manifest_root(root), version=version, schema=_MANIFEST_SCHEMA)
 
 
-def read_months(spark: SparkSession, root: str, schema, months: list[int] | None = None,
-                version: int | None = None) -> DataFrame:
-    """Rows of a month-partitioned table, optionally only of some months.
+def start_months(spark: SparkSession, root: str, base_path: str, version: int | None = None) -> int:
+    """Publish a first version whose every month is read from ``base_path``."""
+    manifest = spark.createDataFrame([(None, base_path)], _MANIFEST_SCHEMA)
+    mroot = _manifest_root(root)
+    if version is None:
+        return write_table(manifest, mroot)
+    manifest.write.mode("overwrite").parquet(version_path(mroot, version))
+    return version
+
+
+def read_months(spark: SparkSession, root: str, schema: str, date_col: str = "obs_date",
+                months: list[int] | None = None, version: int | None = None) -> DataFrame:
+    """Rows of a month-keyed table, optionally only of some months.
 
-    The manifest has one row per month, so listing the folders to read is a
-    small, calendar-bounded collect.
+    Each folder is read with a date-range filter to the months the manifest
+    maps to it, which reaches the Parquet scan. Columns of ``schema`` missing
+    from older folders read as NULL. The manifest has at most one row per
+    month, so it is a small, calendar-bounded collect.
     """
     manifest = read_manifest(spark, root, version)
     if manifest is None:
         return spark.createDataFrame([], schema)
-    if months is not None:
-        manifest = manifest.filter(manifest["month"].isin(months))
-    paths = [r["path"] for r in manifest.collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_months(df: DataFrame, root: str, month_col: str, token: str, base_version: int | None,
-                 version: int | None = None, replaced_months: list[int] | None = None) -> int:
-    """Write the months present in ``df`` as new folders and publish a new version.
-
-    The new version's manifest takes the base version's folders for every
-    month not in ``df`` and the new folders for the months in ``df``. The data
-    folders are written first; the version counts once its manifest commits,
-    so readers switch atomically and untouched months are never rewritten.
-    ``token`` names this write's folders; with an explicit ``version`` a
-    repeated write (a replayed streaming batch) replaces its own earlier attempt.
-    Months listed in ``replaced_months`` leave the table when ``df`` has no
-    rows for them.
+    rows = manifest.collect()
+    listed = {r["month"]: r["path"] for r in rows if r["month"] is not None}
+    default = next((r["path"] for r in rows if r["month"] is None), None)
+    wanted = set(months) if months is not None else None
+    by_path: dict[str, list[int]] = {}
+    for m, path in listed.items():
+        if path is not None and (wanted is None or m in wanted):
+            by_path.setdefault(path, []).append(m)
+    out = spark.createDataFrame([], schema)
+    for path, ms in sorted(by_path.items()):
+        out = out.unionByName(spark.read.schema(schema).parquet(path).filter(_in_months(date_col, ms)))
+    if default is not None:
+        if wanted is None:
+            cond = _not_in_months(date_col, list(listed))
+        else:
+            cond = _in_months(date_col, [m for m in wanted if m not in listed])
+        out = out.unionByName(spark.read.schema(schema).parquet(default).filter(cond))
+    return out
+
+
+def write_months(df: DataFrame, root: str, date_col: str, token: str, base_version: int | None,
+                 months: list[int] | None = None, version: int | None = None) -> int:
+    """Write the rows of ``months`` to a new folder and publish a new version.
+
+    ``df`` must hold the complete new rows of exactly those months (of every
+    month it contains when ``months`` is None). The new
+    manifest maps them to the new folder (or to no rows) and keeps the base
+    version's entries for every other month. The data are written first; the
+    version counts once its manifest commits, so readers switch atomically
+    and untouched months are never rewritten. ``token`` names the folder; with
+    an explicit ``version`` a repeated write (a replayed streaming batch)
+    replaces its own earlier attempt.
     """
     spark = df.sparkSession
-    parts = f"{root.rstrip('/')}/parts/{token}"
-    df.write.mode("overwrite").partitionBy(month_col).parquet(parts)
-    fs, p = _hadoop_path(spark, parts)
-    prefix = f"{month_col}="
-    months = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
-              if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-    new_rows = spark.createDataFrame([(m, f"{parts}/{prefix}{m}") for m in months], _MANIFEST_SCHEMA)
+    folder = f"{root.rstrip('/')}/parts/{token}"
+    key = month_of_date(date_col)
+    # Range-cluster by month: few files per write, each covering a run of months.
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(folder)
+    present = {r[0] for r in spark.read.parquet(folder).select(month_of_date(date_col)).distinct().collect()}
+    touched = set(months) if months is not None else present
+    new_rows = [(m, folder if m in present else None) for m in sorted(touched)]
     base = read_manifest(spark, root, base_version)
-    if base is not None and replaced_months:
-        base = base.filter(~base["month"].isin(replaced_months))
-    manifest = new_rows if base is None else base.join(new_rows.select("month"), "month", "left_anti").unionByName(new_rows)
+    kept = [] if base is None else [(r["month"], r["path"]) for r in base.collect() if r["month"] not in touched]
+    manifest = spark.createDataFrame(kept + new_rows, _MANIFEST_SCHEMA).coalesce(1)
     mroot = _manifest_root(root)
     if version is None:
-        return write_table(manifest.coalesce(1), mroot)
-    manifest.coalesce(1).write.mode("overwrite").parquet(version_path(mroot, version))
+        return write_table(manifest, mroot)
+    manifest.write.mode("overwrite").parquet(version_path(mroot, version))
     return version

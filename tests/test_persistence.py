@@ -27,12 +27,25 @@ SECOND = [("temperature-readings_b.csv", 1, "7;2016-04-30;06:00:00;6.0;G", T2),
           ("temperature-readings_b.csv", 2, "8;2016-04-30;06:00:00;1.0;G", T2)]
 
 
+HISTORY = [("7", dt.date(2016, 4, 30), "06:00:00", 4.0, "G"), ("7", dt.date(2016, 4, 30), "06:00:00", 4.5, "Y"),
+           ("9", dt.date(2016, 4, 30), "06:00:00", None, None)]
+READING_DDL = "station string, obs_date date, obs_time string, value double, quality string"
+
+
+def stored(spark, rows, folder) -> str:
+    path = str(folder / "history.parquet")
+    spark.createDataFrame(rows, READING_DDL).write.parquet(path)
+    return path
+
+
 @pytest.fixture
 def history(spark):
-    return spark.createDataFrame(
-        [("7", dt.date(2016, 4, 30), "06:00:00", 4.0, "G"), ("7", dt.date(2016, 4, 30), "06:00:00", 4.5, "Y"),
-         ("9", dt.date(2016, 4, 30), "06:00:00", None, None)],
-        "station string, obs_date date, obs_time string, value double, quality string")
+    return spark.createDataFrame(HISTORY, READING_DDL)
+
+
+@pytest.fixture
+def history_path(spark, tmp_path):
+    return stored(spark, HISTORY, tmp_path)
 
 
 def test_versioned_table_replaces_atomically(spark, tmp_path):
@@ -54,14 +67,14 @@ def test_report_writer_refuses_existing_folder(spark, tmp_path):
         store.write_report(spark.createDataFrame([(1, "a")], "n int, s string"), path)
 
 
-def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history):
+def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history, history_path):
     work = str(tmp_path / "merge")
-    r1 = PD.run_merge_deliveries(spark, landing(spark, FIRST), history, "temperature", work)
+    r1 = PD.run_merge_deliveries(spark, landing(spark, FIRST), history_path, "temperature", work)
     assert r1["merged_deliveries"] == 1
     both = landing(spark, FIRST + SECOND)
-    r2 = PD.run_merge_deliveries(spark, both, history, "temperature", work)
+    r2 = PD.run_merge_deliveries(spark, both, history_path, "temperature", work)
     assert r2["merged_deliveries"] == 1
-    assert PD.run_merge_deliveries(spark, both, history, "temperature", work)["merged_deliveries"] == 0
+    assert PD.run_merge_deliveries(spark, both, history_path, "temperature", work)["merged_deliveries"] == 0
     got = spark_rows(PD.read_merged_history(spark, work))
     want = spark_rows(D.merge_into_history(history, D.accepted_readings(both, "temperature", first_only=False)))
     assert diff_rows(got, want) is None
@@ -70,10 +83,10 @@ def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history):
     assert [tuple(r) for r in q] == [(2, "value")]
 
 
-def test_merge_keeps_later_delivery_when_an_earlier_one_arrives_late(spark, tmp_path, history):
+def test_merge_keeps_later_delivery_when_an_earlier_one_arrives_late(spark, tmp_path, history_path):
     work = str(tmp_path / "merge")
-    PD.run_merge_deliveries(spark, landing(spark, SECOND), history, "temperature", work)
-    PD.run_merge_deliveries(spark, landing(spark, FIRST + SECOND), history, "temperature", work)
+    PD.run_merge_deliveries(spark, landing(spark, SECOND), history_path, "temperature", work)
+    PD.run_merge_deliveries(spark, landing(spark, FIRST + SECOND), history_path, "temperature", work)
     got = spark_rows(PD.read_merged_history(spark, work).filter(F.col("station") == "7"))
     assert got == [("7", dt.date(2016, 4, 30), "06:00:00", 6.0, "G")]
 
@@ -97,13 +110,15 @@ def test_report_suite_writes_nine_folders_and_refuses_reuse(spark, small_dir, tm
     assert all(n is None for _, n in again)
 
 
-def test_merge_rewrites_only_touched_months(spark, tmp_path, history):
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
     work = str(tmp_path / "merge")
-    older = spark.createDataFrame([("7", dt.date(1999, 1, 1), "06:00:00", 1.0, "G")], history.schema)
-    PD.run_merge_deliveries(spark, landing(spark, FIRST), history.unionByName(older), "temperature", work)
+    path = stored(spark, HISTORY + [("7", dt.date(1999, 1, 1), "06:00:00", 1.0, "G")], tmp_path)
+    PD.run_merge_deliveries(spark, landing(spark, FIRST), path, "temperature", work)
     manifest = {r["month"]: r["path"] for r in store.read_manifest(spark, f"{work}/history").collect()}
-    assert "/parts/base/" in manifest[199901]
-    assert "/parts/base/" not in manifest[201604]
+    assert manifest == {None: path, 201604: manifest[201604]}
+    assert "/parts/" in manifest[201604]
+    got = PD.read_merged_history(spark, work).filter(F.col("obs_date") == dt.date(1999, 1, 1)).count()
+    assert got == 1
 
 
 def test_refresh_monthly_mean_matches_full_recomputation(spark, tmp_path, small_dir):
@@ -113,9 +128,10 @@ def test_refresh_monthly_mean_matches_full_recomputation(spark, tmp_path, small_
     work = str(tmp_path / "refresh")
     lines = T.landing_lines(spark, small_dir)
     base = T.temperature(spark, small_dir)
+    base_path = T.table_path(small_dir, "temperature_readings")
     first_files = lines.filter(F.col("received_at") < dt.datetime(2016, 7, 1))
-    PD.run_refresh_monthly_mean(spark, first_files, base, work)
-    report = PD.run_refresh_monthly_mean(spark, lines, base, work)
+    PD.run_refresh_monthly_mean(spark, first_files, base_path, work)
+    report = PD.run_refresh_monthly_mean(spark, lines, base_path, work)
     assert report["refreshed_months"]
     got = spark_rows(PD.read_monthly_means(spark, work))
     merged = D.merge_into_history(base, D.accepted_readings(lines, "temperature", first_only=False))
