@@ -8,7 +8,7 @@ stray carriage return inside a field is never taken for the end of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # File name prefixes of the three delivery kinds.
@@ -54,54 +54,56 @@ def calendar_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
 
-def reading_rule_columns(line: str = "line") -> list[Column]:
-    """Columns that parse a reading line and name the first rule it breaks.
+def parse_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` with the parsed reading fields and the first rule each line breaks.
 
     Adds ``station, obs_date, obs_time, value, quality`` (NULL when the line
-    is rejected) and ``reason`` (NULL when it is accepted).
+    is rejected) and ``reason`` (NULL when it is accepted); helper columns are
+    dropped. The work is staged in projections (clean text, fields and date,
+    reason, outputs) so that every split, pattern match and date parse is
+    evaluated once per line.
     """
-    clean = without_carriage_return(line)
-    parts = fields_of(clean)
-    n = F.size(parts)
-    f0, f1, f2, f3, f4 = (F.get(parts, i) for i in range(5))
-    parsed_date = calendar_date(f1)
+    staged = (
+        lines.withColumn("_clean", without_carriage_return(line))
+        .withColumn("_f", fields_of(F.col("_clean")))
+        .withColumn("_date", calendar_date(F.get("_f", 1)))
+    )
+    f = [F.get("_f", i) for i in range(5)]
     reason = (
-        F.when(F.length(clean) == 0, F.lit("empty"))
-        .when(n != 5, F.lit("field_count"))
-        .when(~f0.rlike(STATION_PATTERN), F.lit("station"))
-        .when(parsed_date.isNull(), F.lit("date"))
-        .when(~f2.rlike(TIME_PATTERN), F.lit("time"))
-        .when(~f3.rlike(NUMBER_PATTERN), F.lit("value"))
+        F.when(F.length("_clean") == 0, F.lit("empty"))
+        .when(F.size("_f") != 5, F.lit("field_count"))
+        .when(~f[0].rlike(STATION_PATTERN), F.lit("station"))
+        .when(F.col("_date").isNull(), F.lit("date"))
+        .when(~f[2].rlike(TIME_PATTERN), F.lit("time"))
+        .when(~f[3].rlike(NUMBER_PATTERN), F.lit("value"))
+    )
+    ok = F.col("reason").isNull()
+    return staged.withColumn("reason", reason).select(
+        *[c for c in lines.columns],
+        F.when(ok, f[0]).alias("station"),
+        F.when(ok, F.col("_date")).alias("obs_date"),
+        F.when(ok, f[2]).alias("obs_time"),
+        F.when(ok, f[3].cast("double")).alias("value"),
+        F.when(ok, f[4]).alias("quality"),
+        "reason",
     )
-    ok = reason.isNull()
-    return [
-        F.when(ok, f0).alias("station"),
-        F.when(ok, parsed_date).alias("obs_date"),
-        F.when(ok, f2).alias("obs_time"),
-        F.when(ok, f3.cast("double")).alias("value"),
-        F.when(ok, f4).alias("quality"),
-        reason.alias("reason"),
-    ]
-
 
-def station_rule_columns(line: str = "line") -> list[Column]:
-    """Columns that parse a station line of any width of at least five fields.
 
-    Adds ``station, lat, lon`` (NULL when rejected) and ``accepted``.
-    """
-    clean = without_carriage_return(line)
-    parts = fields_of(clean)
-    f0, f3, f4 = F.get(parts, 0), F.get(parts, 3), F.get(parts, 4)
-    ok = (
-        (F.size(parts) >= 5)
-        & f0.rlike(STATION_PATTERN)
-        & f3.rlike(NUMBER_PATTERN)
-        & f4.rlike(NUMBER_PATTERN)
+def parse_station_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` with ``station, lat, lon`` (NULL when rejected) and ``accepted``
+    for station lines of any width of at least five fields."""
+    staged = lines.withColumn("_f", fields_of(without_carriage_return(line)))
+    f0, f3, f4 = F.get("_f", 0), F.get("_f", 3), F.get("_f", 4)
+    ok = F.coalesce(
+        (F.size("_f") >= 5) & f0.rlike(STATION_PATTERN) & f3.rlike(NUMBER_PATTERN) & f4.rlike(NUMBER_PATTERN),
+        F.lit(False),
+    )
+    accepted = staged.withColumn("accepted", ok)
+    a = F.col("accepted")
+    return accepted.select(
+        *[c for c in lines.columns],
+        F.when(a, f0).alias("station"),
+        F.when(a, f3.cast("double")).alias("lat"),
+        F.when(a, f4.cast("double")).alias("lon"),
+        "accepted",
     )
-    ok = F.coalesce(ok, F.lit(False))
-    return [
-        F.when(ok, f0).alias("station"),
-        F.when(ok, f3.cast("double")).alias("lat"),
-        F.when(ok, f4.cast("double")).alias("lon"),
-        ok.alias("accepted"),
-    ]

@@ -15,14 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.lines import (
-    PRECIPITATION_PREFIX,
-    STATIONS_PREFIX,
-    TEMPERATURE_PREFIX,
-    kind_of,
-    reading_rule_columns,
-    station_rule_columns,
-)
+from meteoflow.functions import lines as rules
+from meteoflow.functions.lines import PRECIPITATION_PREFIX, STATIONS_PREFIX, TEMPERATURE_PREFIX, kind_of
 from meteoflow.operators.stations import bounded_broadcast
 
 READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality"]
@@ -63,7 +57,7 @@ def first_delivery_only(lines: DataFrame) -> DataFrame:
 
 def parse_reading_lines(lines: DataFrame) -> DataFrame:
     """Every reading line with its parsed fields and the first rule it breaks (``reason``)."""
-    return lines.select(*SOURCE_COLUMNS, "line", *reading_rule_columns("line"))
+    return rules.parse_reading_lines(lines.select(*SOURCE_COLUMNS, "line"))
 
 
 def accepted_readings(lines: DataFrame, kind: str, first_only: bool = True) -> DataFrame:
@@ -91,7 +85,7 @@ def station_lines(lines: DataFrame, first_only: bool = True) -> DataFrame:
     src = of_kind(lines, "stations")
     if first_only:
         src = first_delivery_only(src)
-    parsed = src.select(*SOURCE_COLUMNS, *station_rule_columns("line"))
+    parsed = rules.parse_station_lines(src.select(*SOURCE_COLUMNS, "line"))
     return parsed.filter("accepted").select(*SOURCE_COLUMNS, "station", "lat", "lon")
 
 
@@ -102,15 +96,13 @@ def ledger(lines: DataFrame) -> DataFrame:
     for station files; lines of unknown kinds are never accepted.
     """
     kind = kind_of("file_name")
-    reading_ok = reading_rule_columns("line")[-1].isNull()
-    station_ok = station_rule_columns("line")[-1]
-    ok = (
-        F.when(kind.isin("temperature", "precipitation"), reading_ok)
-        .when(kind == "stations", station_ok)
-        .otherwise(F.lit(False))
-    )
-    counts = lines.groupBy("file_name", "received_at").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(ok, 1)).alias("n_accepted")
+    readings = rules.parse_reading_lines(lines.filter(kind.isin("temperature", "precipitation"))).select(
+        "file_name", "received_at", F.col("reason").isNull().alias("ok"))
+    stations = rules.parse_station_lines(lines.filter(kind == "stations")).select(
+        "file_name", "received_at", F.col("accepted").alias("ok"))
+    others = lines.filter(kind == "unknown").select("file_name", "received_at", F.lit(False).alias("ok"))
+    counts = readings.unionByName(stations).unionByName(others).groupBy("file_name", "received_at").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("ok"), 1)).alias("n_accepted")
     )
     first = counts.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
     return counts.join(first, "file_name").select(

@@ -2,10 +2,11 @@
 
 A station-day's state is its current slots: for each clock time the winning
 (received_at, line_no, value) of the readings delivered so far, plus whether
-a heavy-rain alert was sent. The functions here are the
-``applyInPandasWithState`` callbacks. The module depends only on pandas and
-PySpark, and the streaming jobs ship it to the workers by value, so workers
-need no installed copy of this package.
+a heavy-rain alert was sent. Arrival times travel as integer microseconds
+(``received_us``). The functions here are the ``applyInPandasWithState``
+callbacks. The module depends only on NumPy, pandas and PySpark, and the
+streaming jobs ship it to the workers by value, so workers need no installed
+copy of this package.
 """
 
 from __future__ import annotations
@@ -13,111 +14,117 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-
 DAY_STATE = T.StructType(
     [
         T.StructField("times", T.ArrayType(T.StringType())),
-        T.StructField("received", T.ArrayType(T.TimestampType())),
+        T.StructField("received_us", T.ArrayType(T.LongType())),
         T.StructField("line_nos", T.ArrayType(T.LongType())),
         T.StructField("values", T.ArrayType(T.DoubleType())),
         T.StructField("alerted", T.BooleanType()),
     ]
 )
 
+# Columns the callbacks receive, in this order.
+INPUT_COLUMNS = ["station", "obs_date", "obs_time", "value", "received_us", "line_no"]
+
 
-def _exact_total(values) -> float:
+def exact_total(values) -> float:
     """Sum of measurements as six-decimal decimals, converted to double once."""
     return float(sum((Decimal(f"{v:.6f}") for v in values), Decimal(0)))
 
 
 class StationDay:
-    """Current slots of one station-day: the winning (received_at, line_no,
-    value) of each clock time, plus whether an alert was sent."""
+    """Current slots of one station-day and its alert flag."""
 
     def __init__(self, state: GroupState):
-        self.slots: dict[str, tuple] = {}
+        self.slots: dict[str, tuple[int, int, float]] = {}
         self.alerted = False
         if state.exists:
             times, received, line_nos, values, alerted = state.get
-            for t, r, n, v in zip(times, received, line_nos, values):
-                self.slots[t] = (pd.Timestamp(r), int(n), float(v))
+            self.slots = {t: (int(r), int(n), float(v)) for t, r, n, v in zip(times, received, line_nos, values)}
             self.alerted = bool(alerted)
 
-    def apply(self, rows: pd.DataFrame):
-        """Apply readings delivery by delivery in received_at order (readings
-        of one received_at together); yields each delivery's received_at after
-        applying it."""
-        rows = rows.sort_values(["received_at", "line_no"])
-        for received_at, group in rows.groupby("received_at", sort=True):
-            for t, n, v in zip(group["obs_time"], group["line_no"], group["value"]):
-                new = (pd.Timestamp(received_at), int(n), float(v))
-                old = self.slots.get(t)
-                if old is None or new[:2] >= old[:2]:
-                    self.slots[t] = new
-            yield received_at
+    def apply(self, batches: Iterator[pd.DataFrame]) -> Iterator[int]:
+        """Apply new readings delivery by delivery in arrival order (readings of
+        one arrival time together); yields each arrival time after applying it."""
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        times = rows["obs_time"].to_numpy()
+        received = rows["received_us"].to_numpy(dtype=np.int64)
+        line_nos = rows["line_no"].to_numpy(dtype=np.int64)
+        values = rows["value"].to_numpy(dtype=np.float64)
+        current = None
+        for i in np.lexsort((line_nos, received)):
+            r = int(received[i])
+            if current is not None and r != current:
+                yield current
+            current = r
+            new = (r, int(line_nos[i]), float(values[i]))
+            old = self.slots.get(times[i])
+            if old is None or new[:2] >= old[:2]:
+                self.slots[times[i]] = new
+        if current is not None:
+            yield current
 
     def total(self) -> float:
-        return _exact_total(s[2] for s in self.slots.values())
+        return exact_total(s[2] for s in self.slots.values())
 
     def save(self, state: GroupState) -> None:
         items = sorted(self.slots.items())
         state.update((
             [t for t, _ in items],
-            [s[0].to_pydatetime() for _, s in items],
+            [s[0] for _, s in items],
             [s[1] for _, s in items],
             [s[2] for _, s in items],
             self.alerted,
         ))
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(batches), ignore_index=True)
-
-
 DAILY_SCHEMA = T.StructType(
     [T.StructField("station", T.StringType()), T.StructField("obs_date", T.DateType()),
      T.StructField("daily_precip", T.DoubleType()), T.StructField("n_slots", T.LongType())]
 )
 
+ALERT_STATE_OUTPUT = T.StructType(
+    [T.StructField("station", T.StringType()), T.StructField("obs_date", T.DateType()),
+     T.StructField("alert_us", T.LongType()), T.StructField("total_at_alert", T.DoubleType())]
+)
+
+WARM_DAY_SCHEMA = T.StructType(
+    [T.StructField("station", T.StringType()), T.StructField("obs_date", T.DateType()),
+     T.StructField("n_warm", T.LongType())]
+)
+
 
 def daily_totals_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the new total and slot count of a touched station-day."""
     station, obs_date = key
     day = StationDay(state)
-    for _ in day.apply(_rows(batches)):
+    for _ in day.apply(batches):
         pass
     day.save(state)
     yield pd.DataFrame({"station": [station], "obs_date": [obs_date],
                         "daily_precip": [day.total()], "n_slots": [len(day.slots)]})
 
 
-
-ALERT_SCHEMA = T.StructType(
-    [T.StructField("station", T.StringType()), T.StructField("obs_date", T.DateType()),
-     T.StructField("alert_at", T.TimestampType()), T.StructField("total_at_alert", T.DoubleType())]
-)
-
-
-WARM_DAY_SCHEMA = T.StructType(
-    [T.StructField("station", T.StringType()), T.StructField("obs_date", T.DateType()),
-     T.StructField("n_warm", T.LongType())]
-)
-
-
 def alert_fn(threshold: float):
+    """Callback emitting one alert the first time a station-day's total reaches ``threshold``."""
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station, obs_date = key
         day = StationDay(state)
         out = None
-        for received_at in day.apply(_rows(batches)):
-            total = day.total()
-            if not day.alerted and total >= threshold:
-                day.alerted = True
-                out = pd.DataFrame({"station": [station], "obs_date": [obs_date],
-                                    "alert_at": [received_at], "total_at_alert": [total]})
+        for received in day.apply(batches):
+            if not day.alerted:
+                total = day.total()
+                if total >= threshold:
+                    day.alerted = True
+                    out = pd.DataFrame({"station": [station], "obs_date": [obs_date],
+                                        "alert_us": [received], "total_at_alert": [total]})
         day.save(state)
         if out is not None:
             yield out
@@ -125,10 +132,11 @@ def alert_fn(threshold: float):
 
 
 def warm_fn(threshold: float):
+    """Callback emitting the number of current slots strictly above ``threshold``."""
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station, obs_date = key
         day = StationDay(state)
-        for _ in day.apply(_rows(batches)):
+        for _ in day.apply(batches):
             pass
         day.save(state)
         n = sum(1 for s in day.slots.values() if s[2] > threshold)

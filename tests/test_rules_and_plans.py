@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobs import job
-from meteoflow.functions.lines import reading_rule_columns, station_rule_columns
+from meteoflow.functions.lines import parse_reading_lines, parse_station_lines
 from meteoflow.operators import climate as C
 from meteoflow.sources import tables as T
 
@@ -40,14 +40,14 @@ LINES = [
 
 def test_reading_rules_name_the_first_broken_rule(spark):
     df = spark.createDataFrame([(line,) for line, _ in LINES], "line string")
-    got = [r["reason"] for r in df.select(*reading_rule_columns("line")).collect()]
+    got = [r["reason"] for r in parse_reading_lines(df).collect()]
     assert got == [want for _, want in LINES]
 
 
 def test_station_rules_accept_any_width_and_stray_quotes(spark):
     lines = ['20;"C;x;65.0;20.0;extra', "21;D;x;65.0", "22;E;x;65,0;20.0", "23;F;x;-1.5;20", "x;G;x;1;2"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    got = [tuple(r) for r in df.select(*station_rule_columns("line")).collect()]
+    got = [tuple(r)[1:] for r in parse_station_lines(df).collect()]
     assert got == [("20", 65.0, 20.0, True), (None, None, None, False), (None, None, None, False),
                    ("23", -1.5, 20.0, True), (None, None, None, False)]
 
