@@ -49,11 +49,7 @@ class StationDay:
             self.slots = {t: (int(r), int(n), float(v)) for t, r, n, v in zip(times, received, line_nos, values)}
             self.alerted = bool(alerted)
 
-    def apply(self, batches: Iterator[pd.DataFrame]) -> Iterator[int]:
-        """Apply new readings delivery by delivery in arrival order (readings of
-        one arrival time together); yields each arrival time after applying it."""
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    def _update(self, rows: pd.DataFrame) -> Iterator[int]:
         times = rows["obs_time"].to_numpy()
         received = rows["received_us"].to_numpy(dtype=np.int64)
         line_nos = rows["line_no"].to_numpy(dtype=np.int64)
@@ -71,6 +67,30 @@ class StationDay:
         if current is not None:
             yield current
 
+    def absorb(self, batches: Iterator[pd.DataFrame]) -> None:
+        """Apply new readings chunk by chunk. The winner of a slot (greatest
+        arrival, then line number) does not depend on the order, so memory
+        stays at one Arrow chunk plus the slots however large the group."""
+        for rows in batches:
+            for _ in self._update(rows):
+                pass
+
+    def apply_in_order(self, batches: Iterator[pd.DataFrame]) -> Iterator[int]:
+        """Apply new readings delivery by delivery in arrival order (readings of
+        one arrival time together); yields each arrival time after applying it.
+
+        Each chunk is first reduced to its last line per (clock time, arrival
+        time), so what is held is bounded by slots times deliveries, not rows.
+        """
+        reduced = []
+        for rows in batches:
+            last = rows.sort_values("line_no").drop_duplicates(["obs_time", "received_us"], keep="last")
+            reduced.append(last)
+        if not reduced:
+            return
+        rows = reduced[0] if len(reduced) == 1 else pd.concat(reduced, ignore_index=True)
+        yield from self._update(rows)
+
     def total(self) -> float:
         return exact_total(s[2] for s in self.slots.values())
 
@@ -105,8 +125,7 @@ def daily_totals_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     """Emit the new total and slot count of a touched station-day."""
     station, obs_date = key
     day = StationDay(state)
-    for _ in day.apply(batches):
-        pass
+    day.absorb(batches)
     day.save(state)
     yield pd.DataFrame({"station": [station], "obs_date": [obs_date],
                         "daily_precip": [day.total()], "n_slots": [len(day.slots)]})
@@ -118,7 +137,7 @@ def alert_fn(threshold: float):
         station, obs_date = key
         day = StationDay(state)
         out = None
-        for received in day.apply(batches):
+        for received in day.apply_in_order(batches):
             if not day.alerted:
                 total = day.total()
                 if total >= threshold:
@@ -136,8 +155,7 @@ def warm_fn(threshold: float):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station, obs_date = key
         day = StationDay(state)
-        for _ in day.apply(batches):
-            pass
+        day.absorb(batches)
         day.save(state)
         n = sum(1 for s in day.slots.values() if s[2] > threshold)
         yield pd.DataFrame({"station": [station], "obs_date": [obs_date], "n_warm": [n]})
