@@ -1,0 +1,3 @@
+-- The temperature readings themselves: the text round trip must return them unchanged.
+SELECT station, obs_date, obs_time, value, CASE WHEN quality = '' THEN NULL ELSE quality END AS quality
+FROM temperature_readings

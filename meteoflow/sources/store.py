@@ -27,9 +27,20 @@ def write_report(df: DataFrame, path: str) -> None:
     """Write rows as ``;``-separated text part files into a new folder.
 
     Fails if the folder exists, so an earlier result is never overwritten.
-    A sorted DataFrame keeps its order across the numbered part files.
+    A sorted DataFrame keeps its order across the numbered part files. Text
+    is written as is: no quoting and no trimming, NaN as ``NaN`` and NULL as
+    an empty field (so an empty text reads back as NULL).
     """
-    df.write.option("sep", ";").mode("errorifexists").csv(path)
+    (
+        df.write.option("sep", ";")
+        .option("quote", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("dateFormat", "yyyy-MM-dd")
+        .mode("errorifexists")
+        .csv(path)
+    )
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:

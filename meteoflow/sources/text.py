@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.functions.lines import NUMBER_PATTERN, STATION_PATTERN, fields_of, without_carriage_return
+from meteoflow.functions.lines import (
+    NUMBER_PATTERN,
+    STATION_PATTERN,
+    fields_of,
+    parse_reading_lines,
+    without_carriage_return,
+)
 from meteoflow.sources.tables import READING_SCHEMA
 
 
@@ -90,3 +96,29 @@ def register_view(df: DataFrame, name: str) -> None:
     """Expose a table to Spark SQL under ``name``."""
     df.createOrReplaceTempView(name)
 
+
+
+def typed_readings(lines: DataFrame, strict: bool = True, line: str = "value") -> DataFrame:
+    """Raw reading lines (as read by ``spark.read.text``) as typed columns
+    ``station, year, month, day, time, value, quality``.
+
+    Lines are checked with the delivery rules. With ``strict`` a bad line
+    fails the job with its first broken rule; otherwise bad lines are dropped.
+    """
+    parsed = parse_reading_lines(lines.select(F.col(line).alias("line")))
+    if strict:
+        parsed = parsed.withColumn(
+            "reason",
+            F.when(F.col("reason").isNotNull(),
+                   F.raise_error(F.concat(F.lit("bad reading line ("), F.col("reason"), F.lit("): "), F.col("line")))),
+        )
+    ok = parsed.filter(F.col("reason").isNull())
+    return ok.select(
+        "station",
+        F.year("obs_date").cast("bigint").alias("year"),
+        F.month("obs_date").cast("bigint").alias("month"),
+        F.dayofmonth("obs_date").cast("bigint").alias("day"),
+        F.col("obs_time").alias("time"),
+        "value",
+        "quality",
+    )

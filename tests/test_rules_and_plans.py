@@ -103,3 +103,26 @@ def test_regional_members_are_semi_joined_before_aggregating(spark, small_dir):
     plan = plan_of(job("regional_monthly_precipitation")(spark, small_dir))
     assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
 
+
+
+def test_typed_readings_fail_or_drop_bad_lines(spark, tmp_path):
+    from meteoflow.sources import text
+
+    path = tmp_path / "readings.csv"
+    # Made-up reading lines; the second one has an impossible date.
+    path.write_text("9;2013-07-01;06:00:00;12.0;G\n9;2013-02-30;06:00:00;1.0;G\n", encoding="utf-8")
+    raw = spark.read.text(str(path))
+    kept = [tuple(r) for r in text.typed_readings(raw, strict=False).collect()]
+    assert kept == [("9", 2013, 7, 1, "06:00:00", 12.0, "G")]
+    with pytest.raises(Exception, match="date"):
+        text.typed_readings(raw, strict=True).collect()
+
+
+def test_strict_text_reader_rejects_a_header(spark, tmp_path):
+    from meteoflow.sources import text
+
+    path = tmp_path / "t.csv"
+    path.write_text("station;date;time;value;quality\n9;2013-07-01;06:00:00;12.0;G\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        text.read_temperature(spark, str(path), strict=True).collect()
+    assert text.read_temperature(spark, str(path), strict=False).count() == 1
