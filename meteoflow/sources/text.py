@@ -27,7 +27,7 @@ from meteoflow.sources.tables import READING_SCHEMA
 def read_readings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Temperature or precipitation readings from delimited text with the declared schema."""
     mode = "FAILFAST" if strict else "DROPMALFORMED"
-    return (
+    df = (
         spark.read.schema(READING_SCHEMA)
         .option("sep", ";")
         .option("quote", "")
@@ -37,6 +37,14 @@ def read_readings(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    # The CSV parser checks only the fields a query reads, so a bare count
+    # would neither fail on nor drop a malformed line. A filter that reads
+    # every field (and keeps every parsed row) makes each line checked
+    # whatever follows.
+    every_field = F.lit(True)
+    for name in READING_SCHEMA.fieldNames():
+        every_field = every_field & (F.col(name).isNull() | F.col(name).isNotNull())
+    return df.filter(every_field)
 
 
 def read_temperature(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
