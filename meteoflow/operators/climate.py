@@ -460,3 +460,37 @@ def hashed_reading_sample(temperature: DataFrame) -> DataFrame:
     dropped together and the sample of a union is the union of the samples.
     """
     return temperature.select("station", "obs_date", "obs_time", "value", "quality").filter(hashed_sample())
+
+
+def monthly_anomalies(temperature: DataFrame, baseline_first: int = 1961, baseline_last: int = 1990,
+                      first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Monthly mean temperature of each station-month against the station's
+    mean for that calendar month over a baseline period.
+
+    ``baseline_temp`` is the unweighted mean of the station's monthly means of
+    that calendar month in the baseline years (each year once, however many
+    readings it has); ``anomaly`` is ``avg_temp - baseline_temp``. Station-
+    months whose station has no baseline for that calendar month are left
+    out. Monthly means are aggregated once and reused for both sides.
+    """
+    means = monthly_means(usable_readings(temperature, first_year, last_year))
+    base = (
+        means.filter(F.col("year").between(baseline_first, baseline_last))
+        .groupBy("station", "month")
+        .agg(F.avg("mean_temp").alias("baseline_temp"), F.count(F.lit(1)).alias("baseline_years"))
+    )
+    return means.join(base, ["station", "month"]).select(
+        "station", "year", "month", F.col("mean_temp").alias("avg_temp"), "baseline_temp", "baseline_years",
+        (F.col("mean_temp") - F.col("baseline_temp")).alias("anomaly"),
+    )
+
+
+def frost_days(temperature: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Per station and year: days observed, frost days (daily minimum below
+    0 degrees) and ice days (daily maximum below 0 degrees)."""
+    days = daily_extremes(usable_readings(temperature, first_year, last_year))
+    return days.groupBy("station", year_of("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("observed_days"),
+        F.count(F.when(F.col("min_temp") < 0, 1)).alias("frost_days"),
+        F.count(F.when(F.col("max_temp") < 0, 1)).alias("ice_days"),
+    )

@@ -205,3 +205,14 @@ def regional_yearly_temperature_extremes(spark: SparkSession, data_dir: str, fir
     """Yearly highest and lowest temperature within each region."""
     return C.regional_yearly_extremes(T.temperature(spark, data_dir), T.region_members(spark, data_dir),
                                       first_year, last_year)
+
+
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str, baseline_first: int = 1961,
+                                  baseline_last: int = 1990) -> DataFrame:
+    """Station-month mean temperatures against the station's 1961-1990 mean of that calendar month."""
+    return C.monthly_anomalies(T.temperature(spark, data_dir), baseline_first, baseline_last)
+
+
+def station_frost_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed, frost and ice days per station and year."""
+    return C.frost_days(T.temperature(spark, data_dir))
