@@ -19,7 +19,16 @@ from meteoflow.operators import deliveries as D
 from meteoflow.operators.readings import monthly_means, usable_readings
 from meteoflow.operators.stations import station_positions
 from meteoflow.sources import tables as T
-from meteoflow.sources.store import append_log, latest_version, read_log, read_months, start_months, write_months
+from meteoflow.sources.store import (
+    append_log,
+    latest_version,
+    read_log,
+    read_months,
+    start_months,
+    write_months,
+    write_table,
+)
+from meteoflow.streaming import jobs as S
 
 DELIVERY_LOG_SCHEMA = T_.StructType(
     [T_.StructField("file_name", T_.StringType()), T_.StructField("received_at", T_.TimestampType())]
@@ -197,3 +206,25 @@ def run_delivery_ledger(spark: SparkSession, lines: DataFrame, ledger_root: str)
     if n:
         append_log(rows, ledger_root)
     return n
+
+
+def run_station_catalog_upsert(spark: SparkSession, data_dir: str, output_root: str) -> int:
+    """Write the station positions after applying every delivered station line
+    as the next version of a table (atomic replacement); returns the version."""
+    return write_table(station_catalog_upsert(spark, data_dir), output_root)
+
+
+def run_ingest_deliveries(spark: SparkSession, landing_dir: str, work_root: str) -> dict:
+    """Parse every delivery file that arrived in ``landing_dir`` since the last run.
+
+    The streaming ingest run with an ``availableNow`` trigger: its checkpoint
+    remembers which files were read, so a rerun over the same deliveries
+    writes nothing twice; accepted readings and quarantined lines go to their
+    tables under ``work_root``.
+    """
+    q = S.start_ingest(S.landing_stream(spark, landing_dir), work_root)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return {"readings": S.ingested_readings(spark, work_root).count(),
+            "quarantined": S.quarantined_lines(spark, work_root).count()}

@@ -125,3 +125,9 @@ def kernel_bandwidth_search(spark: SparkSession, data_dir: str, day_hash_below:
     readings, ranked per method, with the best combination marked."""
     return B.bandwidth_search(T.temperature(spark, data_dir), T.catalog(spark, data_dir),
                               day_hash_below=day_hash_below)
+
+
+def run_kernel_forecast_grid(spark: SparkSession, data_dir: str, output_root: str,
+                             target_date: dt.date = dt.date(2013, 11, 4)) -> int:
+    """Write the grid forecasts of one date as the next version of a table; returns the version."""
+    return write_table(kernel_forecast_grid(spark, data_dir, target_date=target_date), output_root)

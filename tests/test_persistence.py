@@ -138,3 +138,40 @@ def test_refresh_monthly_mean_matches_full_recomputation(spark, tmp_path, small_
     want = spark_rows(monthly_means(usable_readings(merged, 1960, 2014)).select("year", "month", "station",
                                                                                  "mean_temp"))
     assert diff_rows(got, want) is None
+
+
+def test_forecast_run_writes_predictions_and_reports_left_out_readings(spark, tmp_path, small_dir):
+    from meteoflow.plans import forecasts as PF
+    from meteoflow.sources import tables as T
+
+    root = str(tmp_path / "forecast")
+    report = PF.run_kernel_forecast(spark, small_dir, root)
+    assert report["version"] == 1
+    assert store.read_table(spark, root).count() == T.targets(spark, small_dir).count()
+    assert report["missing_station"] >= 0 and report["conflicting_position"] >= 0
+    usable = T.temperature(spark, small_dir).filter(F.col("value").isNotNull() & ~F.isnan("value")).count()
+    kept = PF.readings_with_coordinates(spark, small_dir).count()
+    assert usable - kept == report["missing_station"] + report["conflicting_position"]
+
+
+def test_deduplicated_history_is_a_fixed_point(spark, tmp_path, small_dir):
+    from meteoflow.operators import quality as Q
+    from meteoflow.plans import quality as PQ
+
+    root = str(tmp_path / "dedup")
+    assert PQ.run_deduplicate_reading_history(spark, small_dir, root) == 1
+    once = store.read_table(spark, root)
+    t = once.filter(F.col("kind") == "temperature").drop("kind")
+    p = once.filter(F.col("kind") == "precipitation").drop("kind")
+    assert diff_rows(spark_rows(Q.deduplicated(t, p)), spark_rows(once)) is None
+
+
+def test_batch_ingest_rerun_writes_nothing_twice(spark, tmp_path, small_dir):
+    from meteoflow.sources import tables as T
+
+    landing = str(tmp_path / "landing")
+    T.landing_lines(spark, small_dir).write.parquet(landing)
+    work = str(tmp_path / "ingest")
+    first = PD.run_ingest_deliveries(spark, landing, work)
+    again = PD.run_ingest_deliveries(spark, landing, work)
+    assert first == again and first["readings"] > 0
