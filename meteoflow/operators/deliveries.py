@@ -29,16 +29,6 @@ MAX_BROADCAST_SLOTS = 1_000_000
 PREFIX = {"temperature": TEMPERATURE_PREFIX, "precipitation": PRECIPITATION_PREFIX, "stations": STATIONS_PREFIX}
 
 
-def deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery with its kind and whether it repeats an earlier one."""
-    d = lines.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("n_lines"))
-    first = d.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
-    return d.join(first, "file_name").select(
-        "file_name", "received_at", kind_of("file_name").alias("kind"), "n_lines",
-        (F.col("received_at") > F.col("first_received_at")).alias("redelivery"),
-    )
-
-
 def of_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Lines of files of one kind, chosen by file name prefix."""
     return lines.filter(F.col("file_name").startswith(PREFIX[kind]))
