@@ -43,16 +43,20 @@ def _norm(v):
 
 
 def _key(row):
+    """Sort key that orders rows of one result consistently on both engines:
+    NULLs first, floats rounded to six decimals, NaN last."""
     out = []
     for v in row:
         n = _norm(v)
         if n[0] == "f":
-            out.append(("f", round(n[1], 6)))
+            out.append((1, round(n[1], 6)))
+        elif n[0] == "nan":
+            out.append((3,))
         elif n[0] == "v" and v is None:
-            out.append(("null",))
+            out.append((0,))
         else:
-            out.append(n)
-    return tuple(str(x) for x in out)
+            out.append((2, n[1]))
+    return tuple(out)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
@@ -85,3 +89,45 @@ def diff_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> str | N
 def same_order(got: list[tuple], want: list[tuple], n_keys: int) -> bool:
     """True when the first ``n_keys`` columns appear in the same order."""
     return [_key(r[:n_keys]) for r in got] == [_key(r[:n_keys]) for r in want]
+
+
+def duckdb_frame(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def diff_frames(got, want, rel: float = 1e-7) -> str | None:
+    """Like :func:`diff_rows` for large results, on pandas frames with the same columns."""
+    import numpy as np
+
+    if len(got) != len(want):
+        return f"row count {len(got)} != {len(want)}"
+    got, want = got.copy(), want.copy()
+    want.columns = got.columns
+    keys = []
+    for c in got.columns:
+        if got[c].dtype.kind == "f":
+            keys.append(f"_k_{c}")
+            got[f"_k_{c}"] = got[c].round(6)
+            want[f"_k_{c}"] = want[c].astype(float).round(6)
+        else:
+            got[c] = got[c].astype(str)
+            want[c] = want[c].astype(str)
+            keys.append(c)
+    got = got.sort_values(keys, na_position="first").reset_index(drop=True)
+    want = want.sort_values(keys, na_position="first").reset_index(drop=True)
+    for c in [c for c in got.columns if not c.startswith("_k_")]:
+        a, b = got[c].to_numpy(), want[c].to_numpy()
+        if got[c].dtype.kind == "f":
+            ok = np.isclose(a, b.astype(float), rtol=rel, atol=rel, equal_nan=True)
+        else:
+            ok = a == b
+        if not ok.all():
+            i = int(np.argmin(ok))
+            return f"column {c} row {i}: {a[i]!r} != {b[i]!r}"
+    return None
