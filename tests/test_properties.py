@@ -137,3 +137,23 @@ def test_hashed_sample_of_a_union_is_the_union_of_samples(spark, small_dir):
     whole = t.filter(hashed_sample()).count()
     assert whole == a.filter(hashed_sample()).count() + b.filter(hashed_sample()).count()
     assert 0.05 < whole / t.count() < 0.15
+
+
+def test_forecast_grid_covers_the_box_and_matches_point_forecasts(spark, small_dir):
+    from meteoflow.plans import forecasts as PF
+    from meteoflow.sources import tables as T
+
+    grid = PF.kernel_forecast_grid(spark, small_dir)
+    rows = grid.collect()
+    assert len(rows) == 29 * 27 * 11
+    assert {r["grid_lat"] for r in rows} == {55.0 + 0.5 * i for i in range(29)}
+    assert {r["grid_lon"] for r in rows} == {11.0 + 0.5 * j for j in range(27)}
+    picked = {(r["grid_lat"], r["grid_lon"], r["target_time"]): r for r in rows
+              if (r["grid_lat"], r["grid_lon"]) in {(55.0, 11.0), (62.5, 17.0), (69.0, 24.0)}}
+    targets = spark.createDataFrame(
+        [(i, la, lo, dt.date(2013, 11, 4), t) for i, (la, lo, t) in enumerate(sorted(picked))], TARGET)
+    direct = K.kernel_forecast(T.temperature(spark, small_dir), T.catalog(spark, small_dir), targets, seasonal=True)
+    for r in direct.collect():
+        g = picked[(r["target_lat"], r["target_lon"], r["target_time"])]
+        assert abs(g["predicted_sum"] - r["predicted_sum"]) < 1e-9
+        assert abs(g["predicted_product"] - r["predicted_product"]) < 1e-9
