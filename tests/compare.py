@@ -101,13 +101,28 @@ def duckdb_frame(data_dir: str, sql: str):
     return con.execute(sql).df()
 
 
+def _plain(df):
+    """Timestamps as naive UTC and dates as ISO text, the same on both engines."""
+    import pandas as pd
+
+    for c in df.columns:
+        col = df[c]
+        if isinstance(col.dtype, pd.DatetimeTZDtype):
+            df[c] = col.dt.tz_convert("UTC").dt.tz_localize(None).astype(str)
+        elif col.dtype.kind == "M":
+            df[c] = col.astype(str)
+        elif col.dtype == object and len(col) and isinstance(col.dropna().iloc[0] if col.notna().any() else None, dt.date):
+            df[c] = col.map(lambda v: None if v is None else v.isoformat())
+    return df
+
+
 def diff_frames(got, want, rel: float = 1e-7) -> str | None:
     """Like :func:`diff_rows` for large results, on pandas frames with the same columns."""
     import numpy as np
 
     if len(got) != len(want):
         return f"row count {len(got)} != {len(want)}"
-    got, want = got.copy(), want.copy()
+    got, want = _plain(got.copy()), _plain(want.copy())
     want.columns = got.columns
     keys = []
     for c in got.columns:
