@@ -131,3 +131,12 @@ def run_kernel_forecast_grid(spark: SparkSession, data_dir: str, output_root: st
                              target_date: dt.date = dt.date(2013, 11, 4)) -> int:
     """Write the grid forecasts of one date as the next version of a table; returns the version."""
     return write_table(kernel_forecast_grid(spark, data_dir, target_date=target_date), output_root)
+
+
+def kernel_forecast_leave_station_out(spark: SparkSession, data_dir: str, day_hash_below: str = "005",
+                                      bandwidths: K.Bandwidths = K.Bandwidths()) -> DataFrame:
+    """Backtest errors of both methods when each held-out reading's own station
+    is left out of its history (one row per method)."""
+    p = B.backtest_predictions(T.temperature(spark, data_dir), T.catalog(spark, data_dir), (bandwidths.distance,),
+                               (bandwidths.date,), (bandwidths.time,), day_hash_below, leave_station_out=True)
+    return B.forecast_errors(p).drop("h_distance", "h_date", "h_time")

@@ -157,3 +157,14 @@ def test_forecast_grid_covers_the_box_and_matches_point_forecasts(spark, small_d
         g = picked[(r["target_lat"], r["target_lon"], r["target_time"])]
         assert abs(g["predicted_sum"] - r["predicted_sum"]) < 1e-9
         assert abs(g["predicted_product"] - r["predicted_product"]) < 1e-9
+
+
+def test_leaving_the_own_station_out_equals_dropping_its_readings(spark):
+    rows = [(s, dt.date(2010, m, 3), "06:00:00", float(m) + len(s), "G") for s in ("1", "2", "10") for m in (1, 5, 9)]
+    t = spark.createDataFrame(rows, READING)
+    cat = catalog(spark)
+    targets = spark.createDataFrame([(1, 58.0, 15.0, dt.date(2011, 1, 1), "12:00:00", "1")], TARGET + ", station string")
+    left_out = K.kernel_forecast_sweep(t, cat, targets, seasonal=True, exclude_station=True).first()
+    without = K.kernel_forecast(t.filter(F.col("station") != "1"), cat, targets.drop("station"), seasonal=True).first()
+    assert abs(left_out["predicted_sum"] - without["predicted_sum"]) < 1e-9
+    assert abs(left_out["predicted_product"] - without["predicted_product"]) < 1e-9
