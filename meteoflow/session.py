@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -30,27 +29,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+#: Work roots of local sessions without the setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep tables, ledgers and streaming checkpoints under this folder so
     that they survive the loss of an executor or of the application. When the
-    setting is absent and Spark runs in local mode, a fresh folder is created
-    and recorded in the session; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive.
+    setting is absent and Spark runs in local mode, the session gets one
+    temporary folder; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="meteoflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="meteoflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root.rstrip('/')}/lineage")
     return root
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared work root for one run of a job."""
-    return os.path.join(shared_work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A new folder under the shared work root for one run of a job, deleted when the application ends."""
+    path = f"{shared_work_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(folder)
+    store.deleteOnExit(folder)
+    return f"{path}/data"
