@@ -26,14 +26,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of every word of ``text``, whose words are parted by spaces alone.
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word of ``text``, whose words are parted by spaces alone.
 
     A word's hash is the polynomial of its bytes modulo 2**64, mixed; the same
     word has the same hash on every machine.
     """
     global _up, _down
-    hashes, firsts, i = [], [], 0
+    hashes, firsts, ends, i = [], [], [], 0
     while i < len(text):
         end = text.find(b" ", i + CHUNK)
         end = len(text) if end < 0 else end
@@ -46,5 +46,8 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_up[: len(a)] * (a + np.uint64(1)), out=sums[1:])
         hashes.append(mixed((sums[last] - sums[first]) * _down[first]))
         firsts.append(first + i)
+        ends.append(last + i)
         i = end + 1
-    return (np.concatenate(hashes), np.concatenate(firsts)) if hashes else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(ends)

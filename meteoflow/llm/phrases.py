@@ -31,7 +31,7 @@ INDEX = "block long, doc_ids array<long>, n_words array<int>, terms binary, coun
 
 def _block(number: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    terms, firsts = word_hashes(b" ".join(texts))
+    terms, firsts, _ = word_hashes(b" ".join(texts))
     doc = np.searchsorted(ends, firsts, "right")
     order = np.argsort(terms, kind="stable")
     distinct, counts = np.unique(terms[order], return_counts=True)

@@ -3,9 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoflow.llm import packing, phrases, quality, simhash, templates, tokens
+from meteoflow.llm import (
+    licences,
+    packing,
+    passages,
+    phrases,
+    quality,
+    simhash,
+    templates,
+    tokenfiles,
+    tokens,
+    topk,
+    toxicity,
+)
 from meteoflow.llm.common import table
+from meteoflow.session import fresh_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +45,30 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return templates.drop_recurring_lines(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word windows that earlier documents hold."""
+    return passages.drop_repeated(table(spark, folder, "documents"), keep_text=False)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as Arrow token files and read back, one row each."""
+    files = tokenfiles.write(table(spark, folder, "documents"), fresh_work_dir(spark, "token-files"),
+                             tokens.tokenizer(spark, "word_bpe_49k.json"))
+    return tokenfiles.read_documents(files)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, among all."""
+    return topk.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from its labels."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names."""
+    return licences.scan(table(spark, folder, "documents"))

@@ -28,7 +28,7 @@ def parse(texts: list[bytes], leading: int) -> tuple[np.ndarray, ...]:
     """Of each line with words: text, line number, place in the tree, hash of all words, their fields' hashes."""
     text = b"\n".join(texts)
     raw = np.frombuffer(text, np.uint8)
-    hashes, firsts = word_hashes(text.translate(SPACES))
+    hashes, firsts, _ = word_hashes(text.translate(SPACES))
     if not len(hashes):
         none = np.zeros(0, np.int64)
         return none, none, none.view(np.uint64), none.view(np.uint64), np.zeros((0, FIELDS), np.uint32)
