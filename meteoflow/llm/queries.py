@@ -44,7 +44,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
-    return templates.drop_recurring_lines(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+    return templates.drop_recurring_lines(table(spark, folder, "documents")).select("doc_id", "n_dropped", "text")
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def tile_links(a: np.ndarray, b: np.ndarray | None, radius: int) -> tuple[np.nda
     """
     nodes = a if b is None else np.concatenate([a, b])
     right, shift = (a, 0) if b is None else (b, len(a))
-    step, found, held = max(1, AT_ONCE // len(right)), [], 0
+    step, found, held = max(1, AT_ONCE // max(1, len(right))), [], 0
     for i in range(0, len(a), step):
         x, y = np.nonzero(np.bitwise_count(a[i: i + step, None] ^ right[None, :]) <= radius)
         if len(x):

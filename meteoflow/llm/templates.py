@@ -90,12 +90,12 @@ def recurring(lines: DataFrame, min_docs: int = 10, alike: float = 0.7) -> DataF
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 3, alike: float = 0.7) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, and the columns n_lines and n_dropped added.
+    """``docs`` with recurring lines taken out of ``text``, and the column n_dropped added.
 
     A line goes if its template is found in ``min_docs`` documents or more;
     only the document with the smallest doc_id among them keeps it, so no text
-    is lost from the corpus. Lines without words stay. A null text stays null
-    and has no lines; a document may end up with an empty text. A row without
+    is lost from the corpus. Lines without words stay. A null text stays
+    null; a document may end up with an empty text. A row without
     a doc_id counts towards templates but keeps its lines. Rows that share a
     doc_id lose the same lines.
     """
@@ -106,4 +106,4 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 3,
     stay = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_gone", i)), "\n")
     return docs.join(gone, F.col("doc_id") == F.col("_id"), "left").select(
         *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(stay).alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_dropped"))
+        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_dropped"))
