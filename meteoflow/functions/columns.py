@@ -19,7 +19,7 @@ EARTH_RADIUS_KM = 6367.0
 DAYS_PER_YEAR = 365.0
 SECONDS_PER_DAY = 86400.0
 # Exact sums run over this decimal type: values may carry up to six decimals.
-EXACT_DECIMAL = "decimal(18,6)"
+EXACT_DECIMAL = "decimal(28,6)"
 
 
 def col(c: str | Column) -> Column:
@@ -65,9 +65,10 @@ def exact_sum(value: str | Column = "value") -> Column:
 
     The values are summed as decimals and converted to double once, so the
     result is the double nearest to the true sum on every engine and for every
-    partitioning of the input.
+    partitioning of the input. Delivered values may have any size; those of
+    10**22 and more, which no instrument reports, don't count towards the sum.
     """
-    return F.sum(col(value).cast(EXACT_DECIMAL)).cast("double")
+    return F.sum(col(value).try_cast(EXACT_DECIMAL)).cast("double")
 
 
 def exact_mean(value: str | Column = "value") -> Column:

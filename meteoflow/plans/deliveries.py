@@ -33,6 +33,8 @@ from meteoflow.streaming import jobs as S
 DELIVERY_LOG_SCHEMA = T_.StructType(
     [T_.StructField("file_name", T_.StringType()), T_.StructField("received_at", T_.TimestampType())]
 )
+MERGE_LOG_SCHEMA = T_.StructType([*DELIVERY_LOG_SCHEMA.fields, T_.StructField("n_lines", T_.LongType())])
+QUARANTINE_LOG_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string, reason string"
 
 
 def ingest_temperature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +94,11 @@ def refresh_monthly_mean_after_merge(spark: SparkSession, data_dir: str, first_y
 
 
 def _new_deliveries(spark: SparkSession, lines: DataFrame, log_root: str) -> DataFrame:
-    done = read_log(spark, log_root, DELIVERY_LOG_SCHEMA)
-    return lines.join(done, ["file_name", "received_at"], "left_anti")
+    """Deliveries that have more lines than the log says were merged, with ``n_lines``; none logged counts as 0."""
+    done = read_log(spark, log_root, MERGE_LOG_SCHEMA).groupBy("file_name", "received_at").agg(F.max("n_lines").alias("done"))
+    here = lines.groupBy("file_name", "received_at").agg(F.count("*").alias("n_lines"))
+    return here.join(done, ["file_name", "received_at"], "left").where(
+        F.col("done").isNull() | (F.col("n_lines") > F.col("done"))).drop("done")
 
 
 def _history_root(work_root: str) -> str:
@@ -119,16 +124,18 @@ def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history_pat
     stored history at ``base_history_path``; delivered rows carry received_at,
     line_no and file_name, so a delivery arriving late never beats a later
     one), ``merged`` (log of merged deliveries) and ``quarantine`` (rejected
-    lines). Only the months touched by the new deliveries are read and
+    lines, each once). Lines that land after their delivery was merged make it
+    count as new again. Only the months touched by the new deliveries are read and
     rewritten; the new version is published atomically through its manifest. Order: history version, quarantine, log
     entry; a stop before the log entry only repeats an idempotent merge.
     """
     root, log_root, q_root = _history_root(work_root), f"{work_root}/merged", f"{work_root}/quarantine"
     _ensure_history(spark, base_history_path, root)
-    new_lines = _new_deliveries(spark, D.of_kind(lines, kind), log_root)
-    batch = new_lines.select("file_name", "received_at").distinct()
+    own = D.of_kind(lines, kind)
+    batch = _new_deliveries(spark, own, log_root).persist()
     if batch.isEmpty():
         return {"merged_deliveries": 0, "months": []}
+    new_lines = own.join(batch, ["file_name", "received_at"], "left_semi")
     parsed = D.parse_reading_lines(new_lines)
     delivered = parsed.filter(F.col("reason").isNull()).select(*D.READING_COLUMNS, *D.SOURCE_COLUMNS)
     months = _delivered_months(delivered)
@@ -137,7 +144,9 @@ def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history_pat
     merged = D.merge_with_lineage(current, delivered)
     version = write_months(merged, root, "obs_date", token=uuid.uuid4().hex, base_version=base_version,
                            months=months)
-    append_log(parsed.filter(F.col("reason").isNotNull()).select(*D.SOURCE_COLUMNS, "line", "reason"), q_root)
+    rejected = parsed.filter(F.col("reason").isNotNull()).select(*D.SOURCE_COLUMNS, "line", "reason")
+    held = read_log(spark, q_root, QUARANTINE_LOG_SCHEMA)  # a stop after this write doesn't write a line twice
+    append_log(rejected.join(held, D.SOURCE_COLUMNS, "left_anti"), q_root)
     n = batch.count()
     append_log(batch, log_root)
     return {"merged_deliveries": n, "version": version, "months": sorted(months)}
@@ -173,10 +182,10 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
 
     if latest_version(spark, f"{means_root}/manifest") is None:
         write_months(means(read_months(spark, hist_root, D.HISTORY_DDL)), means_root, "month_start", "base", None)
-        append_log(read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA), refreshed_root)
+        append_log(read_log(spark, f"{work_root}/merged", MERGE_LOG_SCHEMA), refreshed_root)
         return {"refreshed_months": "all"}
-    pending = read_log(spark, f"{work_root}/merged", DELIVERY_LOG_SCHEMA).join(
-        read_log(spark, refreshed_root, DELIVERY_LOG_SCHEMA), ["file_name", "received_at"], "left_anti")
+    pending = read_log(spark, f"{work_root}/merged", MERGE_LOG_SCHEMA).join(
+        read_log(spark, refreshed_root, MERGE_LOG_SCHEMA), ["file_name", "received_at", "n_lines"], "left_anti")
     if pending.isEmpty():
         return {"refreshed_months": []}
     touched = D.parse_reading_lines(lines.join(pending, ["file_name", "received_at"], "left_semi"))

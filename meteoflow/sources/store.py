@@ -59,6 +59,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of a table whose write has committed, oldest first."""
     fs, p = _hadoop_path(spark, root)
