@@ -130,7 +130,7 @@ def test_top_k_matches_brute_force(spark):
 
 
 def plain_ids(tokenizer, text) -> np.ndarray:
-    return np.array([*tokens.Encoder(tokenizer.value).tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+    return np.array([*tokens.encoder(tokenizer).tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
 def test_token_files_round_trip(spark, docs, none):
