@@ -15,7 +15,7 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.columns import (
@@ -102,24 +102,22 @@ def station_yearly_max(temperature: DataFrame, first_year: int = 1950, last_year
 def yearly_record_stations(temperature: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """The station or stations holding each year's largest and smallest value.
 
-    Station-year extremes are aggregated first (map-side combined), the
-    yearly records come from that small table, and the two are joined on
-    (year, value), so no year's readings are ever gathered in one task.
+    Readings are scanned once and aggregated to station-year extremes first
+    (map-side combined); each year's window then holds one row per station,
+    never its readings.
     """
     per_station = (
         usable_readings(temperature, first_year, last_year)
         .groupBy(year_of("obs_date").alias("year"), "station")
         .agg(F.max("value").alias("hi"), F.min("value").alias("lo"))
     )
-    records = per_station.groupBy("year").agg(F.max("hi").alias("rec_hi"), F.min("lo").alias("rec_lo"))
-    joined = per_station.join(records, "year")
-    highs = joined.filter(F.col("hi") == F.col("rec_hi")).select(
-        "year", F.lit("max").alias("record"), "station", F.col("hi").alias("temp")
+    year = Window.partitionBy("year")
+    both = F.array(
+        F.struct(F.lit("max").alias("record"), F.col("hi").alias("temp"), F.max("hi").over(year).alias("best")),
+        F.struct(F.lit("min").alias("record"), F.col("lo").alias("temp"), F.min("lo").over(year).alias("best")),
     )
-    lows = joined.filter(F.col("lo") == F.col("rec_lo")).select(
-        "year", F.lit("min").alias("record"), "station", F.col("lo").alias("temp")
-    )
-    return highs.unionByName(lows)
+    rows = per_station.select("year", "station", both.alias("both")).select("year", "station", F.inline("both"))
+    return rows.filter(F.col("temp") == F.col("best")).select("year", "record", "station", "temp")
 
 
 def approx_distinct(col: str, lg_config_k: int = SKETCH_LG_K) -> F.Column:
@@ -260,13 +258,11 @@ def station_daily_extremes(temperature: DataFrame) -> DataFrame:
 
 
 def daily_extremes_stacked(temperature: DataFrame, first_year: int = 1960, last_year: int = 2014) -> DataFrame:
-    """Daily maximum and daily minimum of each station-day as two rows (UNION ALL)."""
+    """Daily maximum and daily minimum of each station-day as two rows, from one aggregation."""
     days = daily_extremes(usable_readings(temperature, first_year, last_year))
-    cal = [year_of("obs_date").alias("year"), month_of("obs_date").alias("month"),
-           F.dayofmonth("obs_date").cast("bigint").alias("day"), "station"]
-    return days.select(*cal, F.col("max_temp").alias("temp")).unionByName(
-        days.select(*cal, F.col("min_temp").alias("temp"))
-    )
+    return days.select(year_of("obs_date").alias("year"), month_of("obs_date").alias("month"),
+                       F.dayofmonth("obs_date").cast("bigint").alias("day"), "station",
+                       F.explode(F.array("max_temp", "min_temp")).alias("temp"))
 
 
 def station_daily_precipitation(precipitation: DataFrame) -> DataFrame:
@@ -408,19 +404,26 @@ def regional_monthly_precipitation(precipitation: DataFrame, region_members: Dat
 
 
 def all_regions_monthly_precipitation(precipitation: DataFrame, region_members: DataFrame,
-                                      first_year: int = 1960, last_year: int = 2014) -> DataFrame:
+                                      first_year: int = 1960, last_year: int = 2014,
+                                      positions: DataFrame | None = None) -> DataFrame:
     """The regional monthly precipitation of every region in one job.
 
     Station-month totals are computed first and joined to the (region,
-    station) list afterwards, so the join input is station-month sized.
+    station) list afterwards, so the join input is station-month sized. With
+    ``positions``, ``n_located`` counts the reporting stations found there.
     """
     ids = bounded_broadcast(members(region_members).select("station").distinct())
     r = usable_readings(precipitation, first_year, last_year).join(ids, "station", "left_semi")
     totals = monthly_totals(r)
+    counts = [F.count(F.lit(1)).alias("n_stations")]
+    if positions is not None:
+        located = bounded_broadcast(positions.select("station", F.lit(1).alias("located")))
+        totals = totals.join(located, "station", "left")
+        counts.append(F.count("located").alias("n_located"))
     return (
         totals.join(bounded_broadcast(members(region_members)), "station")
         .groupBy("region", "year", "month")
-        .agg(exact_mean("monthly_precip").alias("avg_precip"), F.count(F.lit(1)).alias("n_stations"))
+        .agg(exact_mean("monthly_precip").alias("avg_precip"), *counts)
     )
 
 
@@ -471,15 +474,14 @@ def monthly_anomalies(temperature: DataFrame, baseline_first: int = 1961, baseli
     that calendar month in the baseline years (each year once, however many
     readings it has); ``anomaly`` is ``avg_temp - baseline_temp``. Station-
     months whose station has no baseline for that calendar month are left
-    out. Monthly means are aggregated once and reused for both sides.
+    out. Readings are aggregated once; the baseline is a window over the
+    monthly means, one row per year of a station's calendar month.
     """
     means = monthly_means(usable_readings(temperature, first_year, last_year))
-    base = (
-        means.filter(F.col("year").between(baseline_first, baseline_last))
-        .groupBy("station", "month")
-        .agg(F.avg("mean_temp").alias("baseline_temp"), F.count(F.lit(1)).alias("baseline_years"))
-    )
-    return means.join(base, ["station", "month"]).select(
+    month = Window.partitionBy("station", "month")
+    base = F.when(F.col("year").between(baseline_first, baseline_last), F.col("mean_temp"))
+    both = means.withColumns({"baseline_temp": F.avg(base).over(month), "baseline_years": F.count(base).over(month)})
+    return both.filter(F.col("baseline_years") > 0).select(
         "station", "year", "month", F.col("mean_temp").alias("avg_temp"), "baseline_temp", "baseline_years",
         (F.col("mean_temp") - F.col("baseline_temp")).alias("anomaly"),
     )
@@ -494,3 +496,31 @@ def frost_days(temperature: DataFrame, first_year: int | None = None, last_year:
         F.count(F.when(F.col("min_temp") < 0, 1)).alias("frost_days"),
         F.count(F.when(F.col("max_temp") < 0, 1)).alias("ice_days"),
     )
+
+
+def temperature_trends(temperature: DataFrame, min_years: int = 10) -> DataFrame:
+    """Linear trend of each station's yearly mean temperature, in degrees per decade.
+
+    A year counts when all twelve months have a usable reading; its mean is
+    the unweighted mean of the twelve monthly means. Stations with fewer than
+    ``min_years`` such years (never below 2) are left out.
+    """
+    years = monthly_means(usable_readings(temperature)).groupBy("station", "year").agg(
+        F.avg("mean_temp").alias("mean_temp"), F.count(F.lit(1)).alias("months")).filter("months = 12")
+    trend = years.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        (F.regr_slope("mean_temp", "year") * 10).alias("trend_per_decade"))
+    return trend.filter(F.col("n_years") >= max(2, min_years))
+
+
+def dry_spells(precipitation: DataFrame, dry_below: float = 1.0, min_days: int = 5) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days with a total below ``dry_below`` mm.
+
+    A day without a usable reading ends a run. Days of one run share the
+    difference between their date and their rank among the station's dry days.
+    """
+    days = daily_totals(usable_readings(precipitation)).filter(F.col("daily_precip") < dry_below)
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
+    runs = days.select("station", "obs_date", F.date_sub("obs_date", rank).alias("run")).groupBy("station", "run").agg(
+        F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day"), F.count(F.lit(1)).alias("n_days"))
+    return runs.filter(F.col("n_days") >= min_days).drop("run")

@@ -12,10 +12,11 @@ delivery is ever gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import lines as rules
+from meteoflow.functions.columns import haversine_km
 from meteoflow.functions.lines import PRECIPITATION_PREFIX, STATIONS_PREFIX, TEMPERATURE_PREFIX, kind_of
 from meteoflow.operators.stations import bounded_broadcast
 
@@ -154,6 +155,44 @@ def apply_station_lines(catalog_positions: DataFrame, delivered_positions: DataF
     return latest.unionByName(keep)
 
 
+def lateness(lines: DataFrame) -> DataFrame:
+    """Per delivery of readings, how many of its accepted readings arrived how many days after their day.
+
+    Days are counted to the UTC calendar date of arrival; ``n_ahead`` counts
+    readings dated after it. Repeat deliveries are included.
+    """
+    kind = kind_of("file_name")
+    parsed = parse_reading_lines(lines.filter(kind.isin("temperature", "precipitation")))
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    late = F.when(F.col("reason").isNull(), F.date_diff(arrived, F.col("obs_date")))
+    return parsed.select("file_name", "received_at", kind.alias("kind"), late.alias("late")).groupBy(
+        "file_name", "received_at", "kind").agg(
+        F.count("late").alias("n_readings"),
+        F.count_if(F.col("late") == 0).alias("n_0_days"),
+        F.count_if(F.col("late").between(1, 3)).alias("n_1_to_3_days"),
+        F.count_if(F.col("late").between(4, 30)).alias("n_4_to_30_days"),
+        F.count_if(F.col("late") > 30).alias("n_over_30_days"),
+        F.count_if(F.col("late") < 0).alias("n_ahead"),
+    )
+
+
+def position_moves(agreed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every delivered station position that differs from the one before it, with the distance in km.
+
+    A station starts from its position in ``agreed`` (station, lat, lon), or
+    from its first delivered one. All deliveries count, in order of arrival.
+    """
+    order = Window.partitionBy("station").orderBy("received_at", "line_no", "file_name")
+    start = agreed.select("station", F.col("lat").alias("lat0"), F.col("lon").alias("lon0"))
+    steps = station_lines(lines, first_only=False).join(start, "station", "left").select(
+        "station", *SOURCE_COLUMNS,
+        F.coalesce(F.lag("lat").over(order), "lat0").alias("old_lat"),
+        F.coalesce(F.lag("lon").over(order), "lon0").alias("old_lon"),
+        F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"))
+    moved = steps.filter((F.col("old_lat") != F.col("new_lat")) | (F.col("old_lon") != F.col("new_lon")))
+    return moved.withColumn("moved_km", haversine_km(*map(F.col, ("old_lat", "old_lon", "new_lat", "new_lon"))))
+
+
 # ------------------------------------------------------------------ stored history with lineage
 
 LINEAGE_COLUMNS = ["received_at", "line_no", "file_name"]

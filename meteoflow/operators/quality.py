@@ -93,3 +93,19 @@ def membership_check(region_members: DataFrame, catalog: DataFrame, temperature:
         F.coalesce(F.col("p"), F.lit(False)).alias("has_precipitation"),
         (F.col("n_regions") - 1).cast("bigint").alias("other_regions"),
     )
+
+
+def with_spike_bounds(temperature: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Every reading with ``low`` and ``high``, the plausible range of its station and calendar month, and ``spike``.
+
+    The range reaches ``factor`` interquartile ranges beyond the quartiles of
+    the usable values of that month over all years. Unusable readings are no spikes.
+    """
+    month = F.month("obs_date").alias("_month")
+    q = temperature.filter(usable("value")).groupBy("station", month).agg(
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    reach = F.lit(float(factor)) * (F.col("q")[1] - F.col("q")[0])
+    bounds = q.select("station", "_month", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+    rows = temperature.select(*READING_COLUMNS, month).join(bounds, ["station", "_month"], "left")
+    beyond = (F.col("value") < F.col("low") - 1e-6) | (F.col("value") > F.col("high") + 1e-6)
+    return rows.select(*READING_COLUMNS, "low", "high", F.coalesce(usable("value") & beyond, F.lit(False)).alias("spike"))

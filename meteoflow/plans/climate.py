@@ -216,3 +216,13 @@ def monthly_temperature_anomalies(spark: SparkSession, data_dir: str, baseline_f
 def station_frost_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed, frost and ice days per station and year."""
     return C.frost_days(T.temperature(spark, data_dir))
+
+
+def station_temperature_trends(spark: SparkSession, data_dir: str, min_years: int = 10) -> DataFrame:
+    """How fast each station is warming or cooling, in degrees per decade."""
+    return C.temperature_trends(T.temperature(spark, data_dir), min_years)
+
+
+def station_dry_spells(spark: SparkSession, data_dir: str, dry_below: float = 1.0, min_days: int = 5) -> DataFrame:
+    """Unbroken runs of dry days at each station."""
+    return C.dry_spells(T.precipitation(spark, data_dir), dry_below, min_days)

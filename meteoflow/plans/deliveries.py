@@ -17,7 +17,7 @@ from pyspark.sql import types as T_
 
 from meteoflow.operators import deliveries as D
 from meteoflow.operators.readings import monthly_means, usable_readings
-from meteoflow.operators.stations import station_positions
+from meteoflow.operators.stations import station_positions, unique_positions
 from meteoflow.sources import tables as T
 from meteoflow.sources.store import (
     append_log,
@@ -62,6 +62,16 @@ def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.ledger(T.landing_lines(spark, data_dir))
 
 
+def delivery_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, how many readings arrive how many days late."""
+    return D.lateness(T.landing_lines(spark, data_dir))
+
+
+def station_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move of a station's delivered position with its size in km."""
+    return D.position_moves(unique_positions(T.catalog(spark, data_dir)), T.landing_lines(spark, data_dir))
+
+
 def station_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station positions after applying every delivered station line to the catalog."""
     lines = T.landing_lines(spark, data_dir)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from meteoflow.operators import backtest as B
 from meteoflow.operators import forecast as K
 from meteoflow.operators.stations import attach_positions, position_drop_counts, unique_positions
+from meteoflow.plans.deliveries import read_merged_history, run_merge_deliveries, station_catalog_upsert
+from meteoflow.session import fresh_work_dir
 from meteoflow.sources import tables as T
-from meteoflow.sources.store import write_table
+from meteoflow.sources.store import read_table, stored, write_table
 
 
 def _forecast(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -140,3 +142,31 @@ def kernel_forecast_leave_station_out(spark: SparkSession, data_dir: str, day_ha
     p = B.backtest_predictions(T.temperature(spark, data_dir), T.catalog(spark, data_dir), (bandwidths.distance,),
                                (bandwidths.date,), (bandwidths.time,), day_hash_below, leave_station_out=True)
     return B.forecast_errors(p).drop("h_distance", "h_date", "h_time")
+
+
+def next_day_station_forecast(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                              bandwidths: K.Bandwidths = K.Bandwidths()) -> DataFrame:
+    """Apply all new deliveries, then forecast the day after the latest one for every station.
+
+    Under ``work_root`` (a new work folder by default) lie the merged history,
+    the quarantine, the station positions and the forecasts. A run with the
+    same folder merges only deliveries that it doesn't hold yet, so a restart
+    after a stop applies each once.
+    """
+    root = work_root or fresh_work_dir(spark, "next-day")
+    lines = T.landing_lines(spark, data_dir)
+    run_merge_deliveries(spark, lines, T.table_path(data_dir, "temperature_readings"), "temperature", root)
+    write_table(station_catalog_upsert(spark, data_dir), f"{root}/positions")
+    positions = read_table(spark, f"{root}/positions").select("station", "lat", "lon")
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("received_at")) / 86400).cast("int"))
+    last = lines.agg(arrived.alias("day")).first()["day"]
+    times = F.explode(F.array(*map(F.lit, K.FORECAST_TIMES)))
+    targets = positions.filter(F.lit(last is not None)).select(
+        "station", F.col("lat").alias("target_lat"), F.col("lon").alias("target_lon"),
+        F.date_add(F.lit(last).cast("date"), 1).alias("target_date"), times.alias("target_time"))
+    targets = stored(targets.withColumn("target_id", F.monotonically_increasing_id()), "next-day-targets")
+    f = K.kernel_forecast(read_merged_history(spark, root), positions, targets, bandwidths, seasonal=True)
+    rows = f.join(targets.select("target_id", "station"), "target_id").select(
+        "station", "target_date", "target_time", F.col("target_lat").alias("lat"), F.col("target_lon").alias("lon"),
+        "predicted_sum", "predicted_product")
+    return read_table(spark, f"{root}/forecasts", write_table(rows, f"{root}/forecasts"))

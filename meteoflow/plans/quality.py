@@ -4,9 +4,11 @@ region list checks and clean station positions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteoflow.operators import quality as Q
 from meteoflow.operators.stations import station_positions
+from meteoflow.session import fresh_work_dir
 from meteoflow.sources import tables as T
 from meteoflow.sources.store import write_table
 
@@ -47,3 +49,16 @@ def region_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per catalogued station with its position or a conflict mark."""
     return station_positions(T.catalog(spark, data_dir))
+
+
+def temperature_spike_quarantine(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                                 output_root: str | None = None) -> DataFrame:
+    """Implausible temperatures with the range their station and calendar month allows.
+
+    All other readings, unusable ones included, are written as the next
+    version of the table at ``output_root`` (a new work folder by default).
+    """
+    rows = Q.with_spike_bounds(T.temperature(spark, data_dir), factor)
+    write_table(rows.filter(~F.col("spike")).select(*Q.READING_COLUMNS),
+                output_root or fresh_work_dir(spark, "plausible-readings"))
+    return rows.filter("spike").drop("spike")

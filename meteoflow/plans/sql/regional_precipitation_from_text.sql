@@ -1,0 +1,14 @@
+-- Regional monthly precipitation, 1960-2014, without rows that unquoted text can't hold.
+WITH m AS (SELECT DISTINCT region, station FROM region_members WHERE NOT regexp_matches(station, '[;\r\n]')),
+pos AS (SELECT station FROM station_catalog GROUP BY station HAVING count(DISTINCT (lat, lon)) = 1),
+tot AS (
+  SELECT station, year(obs_date) AS year, month(obs_date) AS month, sum(CAST(value AS DECIMAL(18,6))) AS total
+  FROM precipitation_readings
+  WHERE value IS NOT NULL AND NOT isnan(value) AND year(obs_date) BETWEEN 1960 AND 2014
+    AND NOT regexp_matches(concat_ws(' ', station, obs_time, quality), '[;\r\n]')
+  GROUP BY 1, 2, 3
+)
+SELECT m.region, year, month, CAST(sum(total) AS DOUBLE) / count(*) AS avg_precip, count(*) AS n_stations,
+       count(pos.station) AS n_located
+FROM tot JOIN m ON m.station = tot.station LEFT JOIN pos ON pos.station = tot.station
+GROUP BY 1, 2, 3

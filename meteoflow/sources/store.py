@@ -20,19 +20,34 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.session import fresh_work_dir
+
 _VERSION = re.compile(r"^v=(\d{8})$")
 
 
-def write_report(df: DataFrame, path: str) -> None:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared work root and return the stored rows.
+
+    For a small result that several later steps read: none of them derives it again.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_report(df: DataFrame, path: str, folders: str | None = None) -> None:
     """Write rows as ``;``-separated text part files into a new folder.
 
+    ``folders`` names a column that gets one subfolder per value and no field.
+
     Fails if the folder exists, so an earlier result is never overwritten.
     A sorted DataFrame keeps its order across the numbered part files. Text
     is written as is: no quoting and no trimming, NaN as ``NaN`` and NULL as
     an empty field (so an empty text reads back as NULL).
     """
+    writer = df.write.partitionBy(folders) if folders else df.write
     (
-        df.write.option("sep", ";")
+        writer.option("sep", ";")
         .option("quote", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")

@@ -21,6 +21,7 @@ from meteoflow.functions.lines import (
     parse_reading_lines,
     without_carriage_return,
 )
+from meteoflow.sources.store import write_report
 from meteoflow.sources.tables import READING_SCHEMA
 
 
@@ -55,14 +56,21 @@ def read_precipitation(spark: SparkSession, path: str, strict: bool = True) -> D
     return read_readings(spark, path, strict)
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
+def read_stations(spark: SparkSession, path: str, checked: bool = True) -> DataFrame:
     """Station id, latitude (field 3) and longitude (field 4) from station lines of any width.
 
     Lines are split without quoting, so a stray double quote is ordinary
-    text. Lines whose id or coordinates are not well formed are dropped.
+    text. Lines whose id or coordinates are not well formed are dropped; with
+    ``checked`` off only too short lines are.
     """
     parts = fields_of(without_carriage_return(F.col("value")))
     lines = spark.read.text(path).select(parts.alias("f"))
+    if not checked:
+        return lines.filter(F.size("f") >= 5).select(
+            F.get("f", 0).alias("station"),
+            F.get("f", 3).try_cast("double").alias("lat"),
+            F.get("f", 4).try_cast("double").alias("lon"),
+        )
     ok = (
         (F.size("f") >= 5)
         & F.get("f", 0).rlike(STATION_PATTERN)
@@ -100,6 +108,25 @@ def read_region_stations(spark: SparkSession, path: str, region: str) -> DataFra
     )
 
 
+def write_region_lists(region_members: DataFrame, path: str) -> None:
+    """Write one list per region, station first, each in a subfolder named after the region's UTF-8 bytes."""
+    rows = region_members.select("station", F.lit(None).cast("string").alias("label"),
+                                 F.concat(F.lit("r"), F.hex("region")).alias("list"))
+    write_report(rows, path, folders="list")
+
+
+def read_region_lists(spark: SparkSession, path: str) -> DataFrame:
+    """(region, station) of all lists written by :func:`write_region_lists`."""
+    rows = (
+        spark.read.schema("station string, label string, list string")
+        .option("sep", ";").option("quote", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return rows.select(F.decode(F.unhex(F.substring("list", 2, 1 << 30)), "UTF-8").alias("region"),
+                       F.coalesce("station", F.lit("")).alias("station"))
+
+
 def register_view(df: DataFrame, name: str) -> None:
     """Expose a table to Spark SQL under ``name``."""
     df.createOrReplaceTempView(name)
