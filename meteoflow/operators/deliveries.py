@@ -19,6 +19,7 @@ from meteoflow.functions import lines as rules
 from meteoflow.functions.columns import haversine_km
 from meteoflow.functions.lines import PRECIPITATION_PREFIX, STATIONS_PREFIX, TEMPERATURE_PREFIX, kind_of
 from meteoflow.operators.stations import bounded_broadcast
+from meteoflow.sources.store import stored
 
 READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality"]
 SOURCE_COLUMNS = ["file_name", "line_no", "received_at"]
@@ -128,9 +129,10 @@ def merge_into_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
     Every slot with a delivered reading gets exactly one row, the winner of
     :func:`latest_per_slot`; all history rows of that slot are replaced.
     Other slots keep all their history rows unchanged. Merging the same
-    deliveries again changes nothing.
+    deliveries again changes nothing. The winners are stored first, so the
+    delivered lines are parsed once.
     """
-    winners = latest_per_slot(delivered.select(*READING_COLUMNS, *SOURCE_COLUMNS))
+    winners = stored(latest_per_slot(delivered.select(*READING_COLUMNS, *SOURCE_COLUMNS)), "delivered-readings")
     slots = bounded_broadcast(winners.select(*SLOT), MAX_BROADCAST_SLOTS)
     kept = history.select(*READING_COLUMNS).join(slots, SLOT, "left_anti")
     return kept.unionByName(winners.select(*READING_COLUMNS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.columns import usable
 from meteoflow.operators.readings import tagged_union
 from meteoflow.operators.stations import bounded_broadcast, members, station_positions
+from meteoflow.sources.store import stored
 
 READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality"]
 
@@ -39,16 +40,20 @@ def deduplicated(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
 
 
 def conflicting_slots(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
-    """Slots (kind, station, date, time) whose usable values take two or more values."""
+    """Slots (kind, station, date, time) whose usable values take two or more values.
+
+    Smallest and largest value show which slots conflict; distinct values are
+    counted for those alone, so the readings are shuffled once.
+    """
+    slot = ["kind", "station", "obs_date", "obs_time"]
     both = tagged_union(temperature.select(*READING_COLUMNS), precipitation.select(*READING_COLUMNS))
     v = F.when(usable("value"), F.col("value"))
-    slots = both.groupBy("kind", "station", "obs_date", "obs_time").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(v).alias("n_values"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-    )
-    return slots.filter(F.col("n_values") >= 2)
+    ranges = both.groupBy(*slot).agg(F.count(F.lit(1)).alias("n_rows"), F.min(v).alias("min_value"), F.max(v).alias("max_value"))
+    found = stored(ranges.filter("min_value < max_value"), "conflicting-slots").alias("s")
+    readings = both.filter(usable("value")).select(*slot, "value").alias("r")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in slot]
+    return readings.join(bounded_broadcast(found), same).groupBy(*[f"s.{c}" for c in slot], "n_rows", "min_value", "max_value").agg(
+        F.count_distinct("value").alias("n_values")).select(*slot, "n_rows", "n_values", "min_value", "max_value")
 
 
 def orphan_stations(temperature: DataFrame, precipitation: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from meteoflow.sources.store import (
     read_log,
     read_months,
     start_months,
+    stored,
     write_months,
     write_table,
 )
@@ -34,6 +35,8 @@ DELIVERY_LOG_SCHEMA = T_.StructType(
     [T_.StructField("file_name", T_.StringType()), T_.StructField("received_at", T_.TimestampType())]
 )
 MERGE_LOG_SCHEMA = T_.StructType([*DELIVERY_LOG_SCHEMA.fields, T_.StructField("n_lines", T_.LongType())])
+LEDGER_LOG_SCHEMA = ("file_name string, received_at timestamp, kind string, n_lines bigint, n_accepted bigint, "
+                     "n_rejected bigint, redelivery boolean")
 QUARANTINE_LOG_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string, reason string"
 
 
@@ -178,8 +181,9 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
 
     The means table is month-partitioned like the history. Deliveries merged
     but not yet refreshed (the ``refreshed`` log lags the ``merged`` log) name
-    the months to recompute, so a stop between the merge and the refresh is
-    caught up by the next run; only those months are read and rewritten.
+    the station-months to recompute, so a stop between the merge and the
+    refresh is caught up by the next run. The means of a touched month's other
+    stations are carried over as they are.
     """
     means_root, refreshed_root = f"{work_root}/monthly_mean", f"{work_root}/refreshed"
     run_merge_deliveries(spark, lines, base_history_path, "temperature", work_root)
@@ -198,11 +202,16 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
         read_log(spark, refreshed_root, MERGE_LOG_SCHEMA), ["file_name", "received_at", "n_lines"], "left_anti")
     if pending.isEmpty():
         return {"refreshed_months": []}
-    touched = D.parse_reading_lines(lines.join(pending, ["file_name", "received_at"], "left_semi"))
-    months = _delivered_months(touched.filter(F.col("reason").isNull()))
-    fresh = means(read_months(spark, hist_root, D.HISTORY_DDL, months=months))
+    parsed = D.parse_reading_lines(lines.join(pending, ["file_name", "received_at"], "left_semi"))
+    touched = stored(parsed.filter(F.col("reason").isNull()).select(
+        "station", F.trunc("obs_date", "month").alias("month_start")).distinct(), "touched-station-months")
+    months = _delivered_months(touched.withColumnRenamed("month_start", "obs_date"))
     base_version = latest_version(spark, f"{means_root}/manifest")
-    write_months(fresh, means_root, "month_start", uuid.uuid4().hex, base_version, months=months)
+    readings = read_months(spark, hist_root, D.HISTORY_DDL, months=months).withColumn("month_start", F.trunc("obs_date", "month"))
+    fresh = means(readings.join(touched, ["station", "month_start"], "left_semi").drop("month_start"))
+    others = read_months(spark, means_root, MEANS_DDL, date_col="month_start", months=months, version=base_version).join(
+        touched, ["station", "month_start"], "left_anti")
+    write_months(fresh.unionByName(others), means_root, "month_start", uuid.uuid4().hex, base_version, months=months)
     append_log(pending, refreshed_root)
     return {"refreshed_months": sorted(months)}
 
@@ -212,10 +221,13 @@ def read_monthly_means(spark: SparkSession, work_root: str) -> DataFrame:
 
 
 def run_delivery_ledger(spark: SparkSession, lines: DataFrame, ledger_root: str) -> int:
-    """Append ledger rows for deliveries not yet in the persistent ledger; returns how many."""
+    """Append ledger rows for deliveries that are new or have more lines than before; returns how many.
+
+    :func:`read_delivery_ledger` gives the current row of each delivery.
+    """
     done = read_log(spark, ledger_root, DELIVERY_LOG_SCHEMA)
-    fresh = lines.join(done.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
-    rows = D.ledger(fresh)
+    fresh = lines.join(_new_deliveries(spark, lines, ledger_root), ["file_name", "received_at"], "left_semi")
+    rows = stored(D.ledger(fresh), "ledger-rows")
     # Redelivery must look at earlier deliveries already in the ledger too.
     seen = done.groupBy("file_name").agg(F.min("received_at").alias("seen_first"))
     rows = rows.join(seen, "file_name", "left").withColumn(
@@ -227,6 +239,15 @@ def run_delivery_ledger(spark: SparkSession, lines: DataFrame, ledger_root: str)
     return n
 
 
+def read_delivery_ledger(spark: SparkSession, ledger_root: str) -> DataFrame:
+    """One row per delivery, from its fullest count; redeliveries are judged by all deliveries of the ledger."""
+    log = read_log(spark, ledger_root, LEDGER_LOG_SCHEMA)
+    last = log.groupBy("file_name", "received_at", "kind").agg(F.max(F.struct("n_lines", "n_accepted", "n_rejected")).alias("n"))
+    first = log.groupBy("file_name").agg(F.min("received_at").alias("first"))
+    return last.join(first, "file_name").select("file_name", "received_at", "kind", "n.*",
+                                                (F.col("received_at") > F.col("first")).alias("redelivery"))
+
+
 def run_station_catalog_upsert(spark: SparkSession, data_dir: str, output_root: str) -> int:
     """Write the station positions after applying every delivered station line
     as the next version of a table (atomic replacement); returns the version."""

@@ -1,4 +1,4 @@
-"""Jobs over the delimited-text form of the tables."""
+"""Reports made from delimited text files alone."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators.climate import all_regions_monthly_precipitation
 from meteoflow.operators.readings import with_calendar
-from meteoflow.operators.stations import members, unique_positions
-from meteoflow.session import fresh_work_dir
-from meteoflow.sources import tables as T
+from meteoflow.operators.stations import unique_positions
 from meteoflow.sources import text
 from meteoflow.sources.store import stored, write_report
 
@@ -17,33 +15,6 @@ from meteoflow.sources.store import stored, write_report
 TEXT_VIEW = "precipitation_from_text"
 
 
-def reading_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature readings written as ``;``-separated text and read back strictly.
-
-    Checks that the text form loses nothing: the result must equal the stored
-    table row for row, repeated rows, NaN, NULL and padded quality codes
-    included (an empty quality text would read back as NULL).
-    """
-    folder = fresh_work_dir(spark, "reading-text")
-    write_report(T.temperature(spark, data_dir), folder)
-    return text.read_temperature(spark, folder, strict=True)
-
-
-def export_precipitation_text(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write precipitation readings, stations and region lists as ``;``-separated text.
-
-    The text has no quotes, so rows whose text fields hold ``;`` or a line break are left out.
-    """
-    def plain(*names: str) -> F.Column:
-        return ~F.coalesce(F.concat_ws(" ", *names).rlike("[;\r\n]"), F.lit(False))
-
-    nothing = F.lit(None).cast("string")
-    write_report(T.precipitation(spark, data_dir).filter(plain("station", "obs_time", "quality")), f"{folder}/readings")
-    write_report(T.catalog(spark, data_dir).filter(plain("station")).select(
-        "station", nothing.alias("name"), nothing.alias("height"), "lat", "lon"), f"{folder}/stations")
-    text.write_region_lists(members(T.region_members(spark, data_dir)).filter(plain("station")), f"{folder}/regions")
-
-
 def precipitation_report_from_text(spark: SparkSession, folder: str, report_path: str) -> DataFrame:
     """Monthly precipitation of every region from a folder of text files, also written to ``report_path``.
 
@@ -57,10 +28,3 @@ def precipitation_report_from_text(spark: SparkSession, folder: str, report_path
         positions=unique_positions(text.read_stations(spark, f"{folder}/stations", checked=False))), "regional-report")
     write_report(report, report_path)
     return report
-
-
-def regional_precipitation_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables as text files, and the regional precipitation report made from those alone."""
-    folder = fresh_work_dir(spark, "text-report")
-    export_precipitation_text(spark, data_dir, folder)
-    return precipitation_report_from_text(spark, folder, f"{folder}/report")

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,13 +173,19 @@ def _month_start(m: int) -> dt.date:
 def _in_months(date_col: str, months: list[int]) -> F.Column:
     """Predicate for dates in a list of months.
 
-    One date range from the first to the last month reaches the Parquet scan;
-    a set lookup on the month key then keeps exactly the listed months.
+    Date ranges reach the Parquet scan, a new one wherever over a year has no
+    listed month; a set lookup on the month key then keeps exactly the listed months.
     """
     if not months:
         return F.lit(False)
-    lo, hi = min(months), max(months)
-    in_range = (F.col(date_col) >= F.lit(_month_start(lo))) & (F.col(date_col) < F.lit(_month_start(_next_month(hi))))
+    ranges: list[list[int]] = []
+    for m in sorted(set(months)):
+        if ranges and m - ranges[-1][1] <= 100:
+            ranges[-1][1] = m
+        else:
+            ranges.append([m, m])
+    day = F.col(date_col)
+    in_range = reduce(or_, [(day >= F.lit(_month_start(a))) & (day < F.lit(_month_start(_next_month(b)))) for a, b in ranges])
     return in_range & month_of_date(date_col).isin(sorted(set(months)))
 
 
@@ -250,8 +258,8 @@ def write_months(df: DataFrame, root: str, date_col: str, token: str, base_versi
     spark = df.sparkSession
     folder = f"{root.rstrip('/')}/parts/{token}"
     key = month_of_date(date_col)
-    # Range-cluster by month: few files per write, each covering a run of months.
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(folder)
+    # Range-cluster by month, then station and day: few files, each covering a run of months or a part of a large one.
+    df.repartitionByRange(key, "station", date_col).sortWithinPartitions(key, "station", date_col).write.mode("overwrite").parquet(folder)
     present = {r[0] for r in spark.read.parquet(folder).select(month_of_date(date_col)).distinct().collect()}
     touched = set(months) if months is not None else present
     new_rows = [(m, folder if m in present else None) for m in sorted(touched)]

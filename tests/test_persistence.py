@@ -101,6 +101,47 @@ def test_ledger_appends_new_deliveries_only(spark, tmp_path):
     assert rows == {(T1, False, 1), (T3, True, 1)}
 
 
+def test_ledger_follows_lines_and_deliveries_that_land_late(spark, tmp_path):
+    root = str(tmp_path / "ledger")
+    redelivered = [("temperature-readings_a.csv", 1, "7;2016-04-30;06:00:00;5.0;G", T3)]
+    for now in (redelivered, redelivered + FIRST[:1], redelivered + FIRST):
+        assert PD.run_delivery_ledger(spark, landing(spark, now), root) == 1
+    assert PD.run_delivery_ledger(spark, landing(spark, redelivered + FIRST), root) == 0
+    got = spark_rows(PD.read_delivery_ledger(spark, root))
+    assert diff_rows(got, spark_rows(D.ledger(landing(spark, redelivered + FIRST)))) is None
+
+
+def test_refresh_carries_over_untouched_stations(spark, tmp_path):
+    work, path = str(tmp_path / "refresh"), stored(spark, [("7", dt.date(2010, 4, 30), "06:00:00", 4.0, "G"),
+                                                           ("9", dt.date(2010, 4, 30), "06:00:00", 2.0, "G")], tmp_path)
+    lines = [("temperature-readings_a.csv", 1, "7;2010-04-29;06:00:00;6.0;G", T1)]
+    PD.run_refresh_monthly_mean(spark, landing(spark, lines), path, work)
+    lines += [("temperature-readings_b.csv", 1, "7;2010-04-29;06:00:00;8.0;G", T2)]
+    PD.run_refresh_monthly_mean(spark, landing(spark, lines), path, work)
+    assert sorted(spark_rows(PD.read_monthly_means(spark, work))) == [(2010, 4, "7", 6.0), (2010, 4, "9", 2.0)]
+
+
+def test_a_month_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("string(id % 50) station", "date'2010-04-01' + int(id % 30) obs_date",
+                                          "string(id) obs_time", "1.0D value", "'G' quality")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_months(rows, str(tmp_path), "obs_date", "one", None)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "parts" / "one").glob("*.parquet"))) > 1
+    assert store.read_months(spark, str(tmp_path), READING_DDL, months=[201004]).count() == 40_000
+
+
+def test_distant_months_are_separate_date_ranges(spark, tmp_path):
+    path = stored(spark, HISTORY, tmp_path)
+    store.start_months(spark, str(tmp_path / "t"), path)
+    plan = store.read_months(spark, str(tmp_path / "t"), READING_DDL, months=[196001, 196002, 201604])
+    assert plan.count() == 3
+    pushed = plan._jdf.queryExecution().executedPlan().toString()
+    assert "1960-03-01" in pushed and "2016-04-01" in pushed
+
+
 def test_report_suite_writes_nine_folders_and_refuses_reuse(spark, small_dir, tmp_path):
     root = str(tmp_path / "reports")
     first = suite.run_climate_reports(spark, small_dir, root)
