@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.common import kept
 
-#: Vectors in a tile at most, and groups that the tiles meeting one block of queries are dealt to.
-TILE, GROUPS = 2048, 64
+#: Vectors in a tile at most, and groups at most that the tiles meeting one block of queries are dealt to.
+TILE, GROUPS = 2048, 512
 
 
 def tiles(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -79,10 +79,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     its own query's.
     """
     queries = tiles(vectors.where(is_query), id_col, vector_col, scale)
-    every = F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("group")
+    stored = tiles(vectors, id_col, vector_col, scale)
+    groups = max(1, min(GROUPS, stored.count()))
+    every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")
     left = queries.select("width", F.col("tile").alias("block"), F.col("ids").alias("q_ids"), F.col("matrix").alias("q"), every)
-    right = tiles(vectors, id_col, vector_col, scale).withColumn("group", F.expr(f"pmod(xxhash64(tile), {GROUPS})").cast("int"))
-    met = left.join(right, ["width", "group"]).select("width", "block", "group", "q_ids", "q", "ids", "matrix")
+    right = stored.withColumn("group", F.expr(f"pmod(xxhash64(tile), {groups})").cast("int"))
+    # Every group gets its own copy of the queries: far more than Spark expects, so they must not be broadcast.
+    met = left.join(right.hint("merge"), ["width", "group"]).select("width", "block", "group", "q_ids", "q", "ids", "matrix")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(ids: np.ndarray, tops: list) -> pa.RecordBatch:
