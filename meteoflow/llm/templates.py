@@ -1,13 +1,16 @@
 """Removal of lines that recur across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line's place is its number of words and its
-leading words. At that place, lines that agree in most fields are one template
-and the fields where they differ are variable; words with digits always are.
+leading words. At that place, lines that agree in the same fields, and these are
+most of their fields, are one template; a place may have many. The other fields
+are variable; words with digits always are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,21 +75,71 @@ def parsed_lines(docs: DataFrame, leading: int = 3) -> DataFrame:
     return kept(rows.mapInArrow(run, LINES), "lines")
 
 
+@lru_cache(64)
+def choices(n: int, k: int) -> np.ndarray:
+    """All ways to take ``k`` of ``n`` places, one per row."""
+    return np.array(list(combinations(range(n), k)), np.int64)
+
+
+def patterns(leaf: int, fields: np.ndarray, same: int, rare: int, alike: float) -> np.ndarray:
+    """Hashes of a form's fields with as many left out as may differ, for every choice of these.
+
+    ``same`` and ``rare`` have a bit per field. A field that is the same in the
+    whole leaf is never left out, since that would add no line; one too rare to
+    be part of a template always is.
+    """
+    at = np.arange(FIELDS)
+    n = np.count_nonzero(fields)
+    out = (rare >> at & 1).astype(bool)
+    free = np.flatnonzero(~out & (same >> at & 1 == 0))
+    left = sum((n - k) / n >= alike for k in range(1, n + 1)) - out.sum()
+    if left < 0:
+        return np.zeros(0, np.int64)
+    placed = mixed(fields + (at.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+    whole = placed[~out].sum(dtype=np.uint64) + np.array([leaf]).view(np.uint64)
+    return mixed(whole - placed[free[choices(len(free), min(left, len(free)))]].sum(1, dtype=np.uint64)).view(np.int64)
+
+
+def form_patterns(lines: DataFrame, min_docs: int, alike: float) -> DataFrame:
+    """Patterns of every form that may belong to a template: (form, first, pattern), first the form's smallest doc_id."""
+    forms = kept(lines.groupBy("leaf", "form").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.min("fields").alias("fields"),
+                                                   F.min("leaf_lines").alias("leaf_lines")), "forms")
+    each = forms.select("*", F.explode(F.sequence(F.lit(0), F.lit(FIELDS - 1))).alias("at")).withColumn(
+        "value", F.expr("substring(fields, 4 * at + 1, 4)"))
+    values = each.groupBy("leaf", "at", "value").agg(F.sum("n").alias("with_value"))
+    bit = F.expr("shiftleft(1, at)")
+    marked = each.join(values, ["leaf", "at", "value"]).groupBy("leaf", "form").agg(
+        F.min("first").alias("first"), F.min("fields").alias("fields"),
+        F.sum(F.when(F.col("with_value") == F.col("leaf_lines"), bit).otherwise(0)).alias("same"),
+        F.sum(F.when(F.col("with_value") < min_docs, bit).otherwise(0)).alias("rare"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows:
+                continue
+            leaf, fields, same, rare = (b.column(c).to_pylist() for c in ("leaf", "fields", "same", "rare"))
+            found = [patterns(x, np.frombuffer(f, np.uint32).astype(np.uint64), s, r, alike) for x, f, s, r in zip(leaf, fields, same, rare)]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([b.column("form").take(rows), b.column("first").take(rows), pa.array(np.concatenate(found))],
+                                             ["form", "first", "pattern"])
+
+    return kept(marked.mapInArrow(run, "form long, first long, pattern long"), "patterns")
+
+
 def recurring(lines: DataFrame, min_docs: int = 10, alike: float = 0.7) -> DataFrame:
-    """Forms of the templates found in ``min_docs`` documents or more: (form, first), first the smallest doc_id."""
-    forms = lines.groupBy("leaf", "form").agg(F.sum("new").alias("n"), F.min("doc_id").alias("first"), F.min("fields").alias("fields"))
-    forms = kept(forms, "forms")
-    seeds = forms.where("n > 1").groupBy("leaf").agg(F.max(F.struct("n", "form", "fields")).alias("seed"))
-
-    @F.arrow_udf("double")
-    def share(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint32).reshape(-1, FIELDS) for v in (a, b))
-        return pa.array(((x == y) & (x > 0)).sum(1) / np.maximum(1, ((x > 0) | (y > 0)).sum(1)))
-
-    near = forms.join(seeds, "leaf").select(
-        "form", "n", "first", F.when(share("fields", "seed.fields") >= alike, F.col("seed.form")).otherwise(F.col("form")).alias("template"))
-    often = near.groupBy("template").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") >= min_docs)
-    return near.select("form", "template").join(often, "template").select("form", "first")
+    """Forms of the templates found in ``min_docs`` documents or more: (form, first), first the smallest doc_id.
+
+    Every set of fields that enough documents share is a template; a form
+    belongs to the one found in the most documents.
+    """
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.sum("new").alias("n")).where(F.col("n") >= min_docs)
+    lines = lines.join(leaves.drop("n"), "leaf")
+    found = form_patterns(lines, min_docs, alike)
+    sizes = lines.groupBy("form").agg(F.sum("new").alias("n"))
+    often = found.join(sizes, "form").groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    best = kept(found.join(often, "pattern").groupBy("form").agg(
+        F.min("first").alias("first"), F.max(F.struct("n", "pattern")).alias("template")), "templates")
+    return best.select("form", "template").join(best.groupBy("template").agg(F.min("first").alias("first")), "template").select("form", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 3, alike: float = 0.7) -> DataFrame:

@@ -183,6 +183,23 @@ def test_recurring_lines(docs, none):
     assert templates.drop_recurring_lines(none).count() == 0
 
 
+def letters(i: int) -> str:
+    """A word without digits for every number."""
+    return "own" + "".join(chr(97 + int(c)) for c in str(i))
+
+
+def test_every_template_of_a_leaf_is_found(spark):
+    # Made-up lines: a fixed ending, one with names that occur once each, and a sentence with a variable word.
+    lines = ["Thanks for reading, see you next week"] * 20
+    lines += [f"Thanks for reading, yours truly {letters(i)} {letters(i + 500)}" for i in range(20)]
+    lines += [f"Open from nine to {letters(i)} at our shop" for i in range(12)]
+    lines += ["Thanks for reading, but nothing like it"]
+    rows = [(i, f"{letters(i)}\n{line}") for i, line in enumerate(lines)]
+    found = by_id(templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i for i, r in found.items() if not r.n_dropped} == {0, 20, 40, 52}
+    assert all(r.text == letters(i) for i, r in found.items() if r.n_dropped)
+
+
 def test_licences(docs, none):
     read = lambda text: licences.licences(licences.sentence_ids(text))
     assert read("intro\nThis work is licensed under the GNU General Public License, version 3.\nmore") == ["GPL-3.0-only"]
