@@ -24,7 +24,7 @@ SPACES = bytes(32 if c in b"\t\r\x0b\x0c\n" else c for c in range(256))
 #: Fields compared in a line; a longer line has as many runs of words.
 FIELDS = 16
 VARIABLE = np.uint64(1)
-LINES = "doc_id long, line int, leaf long, form long, new int, fields binary"
+LINES = "doc_id long, holder long, line int, leaf long, form long, new int, fields binary"
 
 
 def parse(texts: list[bytes], leading: int) -> tuple[np.ndarray, ...]:
@@ -57,21 +57,26 @@ def parse(texts: list[bytes], leading: int) -> tuple[np.ndarray, ...]:
 
 
 def parsed_lines(docs: DataFrame, leading: int = 3) -> DataFrame:
-    """One stored row per line with words; ``new`` is 1 where its document has no earlier line of that form."""
+    """One stored row per line with words; ``new`` is 1 where its document has no earlier line in that leaf.
+
+    ``holder`` is the doc_id, or a number of its own for a row without one.
+    """
     small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            doc, line, leaf, form, fields = parse([t or b"" for t in b.column(1).to_pylist()], leading)
+            doc, line, leaf, form, fields = parse([t or b"" for t in b.column(2).to_pylist()], leading)
             new = np.zeros(len(doc), np.int32)
-            new[np.unique(np.stack([doc.astype(np.uint64), form]), axis=1, return_index=True)[1]] = 1
+            new[np.unique(np.stack([doc.astype(np.uint64), leaf]), axis=1, return_index=True)[1]] = 1
             rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * FIELDS), len(doc), [None, pa.py_buffer(fields.tobytes())])
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).take(pa.array(doc)), pa.array(line.astype(np.int32)), pa.array(leaf.view(np.int64)),
+                [b.column(0).take(pa.array(doc)), b.column(1).take(pa.array(doc)), pa.array(line.astype(np.int32)), pa.array(leaf.view(np.int64)),
                  pa.array(form.view(np.int64)), pa.array(new), rows.cast(pa.binary())],
-                ["doc_id", "line", "leaf", "form", "new", "fields"])
+                ["doc_id", "holder", "line", "leaf", "form", "new", "fields"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.monotonically_increasing_id() + F.lit(-2**63)).alias("holder"),
+                       F.col("text").cast("binary").alias("text"))
     return kept(rows.mapInArrow(run, LINES), "lines")
 
 
@@ -135,8 +140,11 @@ def recurring(lines: DataFrame, min_docs: int = 10, alike: float = 0.7) -> DataF
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.sum("new").alias("n")).where(F.col("n") >= min_docs)
     lines = lines.join(leaves.drop("n"), "leaf")
     found = form_patterns(lines, min_docs, alike)
-    sizes = lines.groupBy("form").agg(F.sum("new").alias("n"))
-    often = found.join(sizes, "form").groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    # Documents with the same forms in a leaf are counted together, once for each pattern however many of the forms have it.
+    held = (lines.groupBy("leaf", "holder").agg(F.array_sort(F.collect_set("form")).alias("forms"))
+            .groupBy("forms").agg(F.count("*").alias("n")).select(F.explode("forms").alias("form"), F.xxhash64("forms").alias("held"), "n"))
+    often = (found.join(held, "form").groupBy("pattern", "held").agg(F.max("n").alias("n"))
+             .groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs))
     best = kept(found.join(often, "pattern").groupBy("form").agg(
         F.min("first").alias("first"), F.max(F.struct("n", "pattern")).alias("template")), "templates")
     return best.select("form", "template").join(best.groupBy("template").agg(F.min("first").alias("first")), "template").select("form", "first")

@@ -200,6 +200,15 @@ def test_every_template_of_a_leaf_is_found(spark):
     assert all(r.text == letters(i) for i, r in found.items() if r.n_dropped)
 
 
+def test_a_document_counts_once_for_a_template(spark):
+    # Made-up lists: one document has most of the lines, and rows that share a doc_id are one document.
+    shop = lambda i: f"Our partner shop in {letters(i)} opens daily"
+    rows = [(1, "\n".join(map(shop, range(12)))), (2, shop(3)), *[(3, shop(4))] * 12, (None, shop(5))]
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    assert templates.drop_recurring_lines(few, min_docs=5).where("n_dropped > 0").count() == 0
+    assert {r.doc_id for r in templates.drop_recurring_lines(few, min_docs=4).where("n_dropped > 0").collect()} == {2, 3}
+
+
 def test_licences(docs, none):
     read = lambda text: licences.licences(licences.sentence_ids(text))
     assert read("intro\nThis work is licensed under the GNU General Public License, version 3.\nmore") == ["GPL-3.0-only"]
