@@ -14,7 +14,7 @@ from meteoflow.llm.common import small_batches
 #: Identifier of a sentence by a pattern over its normalised words; the first that fits counts.
 SENTENCES = [
     ("spdx", r"spdx license identifier (?P<id>.+)"),
-    ("apache-2", r"(this (file|work|software|project) is )?licensed under the apache license version 2( 0)?( the license)?"),
+    ("apache-2", r"(copyright .*)?(this (file|work|software|project) is )?licensed under the apache license version 2( .*)?"),
     ("apache-comply", r"you may not use this file except in compliance with the license"),
     ("apache-copy", r"you may obtain a copy of the license at.*"),
     ("mit", r"(this \w+ is )?(released|licensed|distributed) under the( terms of the)? mit license"),

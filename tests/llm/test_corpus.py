@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -218,6 +219,16 @@ def test_licences(docs, none):
     assert licences.scan(docs).where("size(licences) > 0").count() == 0 == licences.scan(none).count()
 
 
+@pytest.mark.parametrize("width", [30, 64, 72, 80, 10_000])
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+@pytest.mark.parametrize("owner", ["", "Copyright 2020 Some Owner\n"])
+def test_full_apache_notice_in_any_wrapping(width, mark, owner):
+    notice = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+              "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+    text = "\n".join(mark + line for line in (owner + textwrap.fill(notice, width)).split("\n"))
+    assert licences.licences(licences.sentence_ids(text)) == ["Apache-2.0"]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: every third shouts, every fifth holds an invented insult."""
