@@ -51,8 +51,10 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 SHORT = {"gnu general public license": "GPL", "gnu lesser general public license": "LGPL", "gnu affero general public license": "AGPL"}
-#: Words of which every known sentence has one; a text with none of them is not looked at further.
-HINTS = re.compile(r"licen[sc]e|permission|redistribution|all rights|public domain|neither the name|under (a |the )?(cc|creative)", re.I)
+#: Words of which every known sentence has one; a text with none of them is not looked at further. Between
+#: words may stand whatever normalised() takes for a gap, such as line breaks and comment marks.
+HINTS = re.compile("licen[sc]e|permission|redistribution|all rights|public domain|neither the name|under (a |the )?(cc|creative)"
+                   .replace(" ", "[^a-z0-9]+"), re.I)
 #: Sentences end at a full stop and the like before white space, and at blank or marked lines.
 ENDS = re.compile(r"[.!?](?=\s)|\n\s*\n|\n(?=\s*(?:\d[.)]|[-*]) )")
 MARKS = re.compile(r"^[ \t]*(?://|#|\*|/\*|--)+", re.M)
@@ -71,7 +73,7 @@ def sentence_ids(text: str) -> list[tuple[str, dict]]:
     """
     out = []
     for part in ENDS.split(MARKS.sub(" ", text)):
-        if not HINTS.search(re.sub(r"\s+", " ", part)) and "copy of the license" not in part:
+        if not HINTS.search(part):
             continue
         for candidate in dict.fromkeys([part, *part.split("\n")]):
             words = normalised(candidate)

@@ -219,6 +219,12 @@ def test_licences(docs, none):
     assert licences.scan(docs).where("size(licences) > 0").count() == 0 == licences.scan(none).count()
 
 
+def test_licence_words_broken_over_lines(spark):
+    texts = ["This work is released into the public\ndomain.", "All  rights reserved.", "# This work is placed in the public\n# domain."]
+    found = by_id(licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].licences for i in range(3)] == [["public-domain"], ["all-rights-reserved"], ["public-domain"]]
+
+
 @pytest.mark.parametrize("width", [30, 64, 72, 80, 10_000])
 @pytest.mark.parametrize("mark", ["", "# ", " * "])
 @pytest.mark.parametrize("owner", ["", "Copyright 2020 Some Owner\n"])
