@@ -4,8 +4,8 @@ Every window of consecutive words has an anchor, the smallest hash among its
 half-length runs of words, and equal windows have equal anchors. Only windows
 whose anchor is found in several documents can repeat, and they meet in the
 shard that their anchor names. There an FM-index over a wavelet matrix holds
-the windows, each as its two halves, and backward search tells how much of
-every streamed window occurs, and in which document first.
+the windows, each as its two halves, and backward search tells whether a
+streamed window occurs, and in which document first.
 """
 
 from __future__ import annotations
