@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm import (
+    collocations,
     licences,
     packing,
     passages,
@@ -72,3 +73,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names."""
     return licences.scan(table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
