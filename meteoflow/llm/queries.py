@@ -12,6 +12,7 @@ from meteoflow.llm import (
     passages,
     phrases,
     quality,
+    repeats,
     simhash,
     templates,
     tokenfiles,
@@ -78,3 +79,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best phrases of two or three words in every language."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without any copy of a string of 200 bytes that occurs twice."""
+    return repeats.drop_repeated_strings(table(spark, folder, "documents"), keep_first=False, keep_text=False)
