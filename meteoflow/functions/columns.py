@@ -18,8 +18,10 @@ EARTH_RADIUS_KM = 6367.0
 # therefore lands on the same point as 1 January.
 DAYS_PER_YEAR = 365.0
 SECONDS_PER_DAY = 86400.0
-# Exact sums run over this decimal type: values may carry up to six decimals.
-EXACT_DECIMAL = "decimal(28,6)"
+# Exact sums run over this decimal type, which Spark keeps in a long: values may carry up to six decimals.
+EXACT_DECIMAL = "decimal(18,6)"
+# Scale of the few values beyond it while they are averaged, so that their sum stays finite.
+LARGE_SCALE = 2.0**64
 
 
 def col(c: str | Column) -> Column:
@@ -60,21 +62,43 @@ def day_of(date_col: str | Column = "obs_date") -> Column:
     return F.dayofmonth(col(date_col)).cast("bigint")
 
 
+def exact_part(value: str | Column = "value") -> Column:
+    """The value as a decimal, NULL from 10**12 up."""
+    return col(value).try_cast(EXACT_DECIMAL)
+
+
+def large_part(value: str | Column = "value") -> Column:
+    """The value where :func:`exact_part` can't hold it, else NULL."""
+    return F.when(exact_part(value).isNull(), col(value))
+
+
 def exact_sum(value: str | Column = "value") -> Column:
     """Sum of one-decimal measurements, exact whatever the summation order.
 
     The values are summed as decimals and converted to double once, so the
     result is the double nearest to the true sum on every engine and for every
     partitioning of the input. Delivered values may have any size; those of
-    10**22 and more, which no instrument reports, don't count towards the sum.
+    10**12 and more, which no instrument reports, are added as doubles.
     """
-    return F.sum(col(value).try_cast(EXACT_DECIMAL)).cast("double")
+    exact, large = F.sum(exact_part(value)).cast("double"), F.sum(large_part(value))
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def exact_mean(value: str | Column = "value") -> Column:
-    """Arithmetic mean built on :func:`exact_sum` and the count of values."""
-    v = col(value)
-    return exact_sum(v) / F.count(v)
+    """Arithmetic mean of the values, exact and of any size as :func:`exact_sum`."""
+    n = F.count(col(value))
+    exact, large = F.sum(exact_part(value)).cast("double") / n, F.sum(large_part(value) / LARGE_SCALE) / n * LARGE_SCALE
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
+
+
+def gamma(x: Column) -> Column:
+    """Gamma function of a positive number, by Stirling's series at ``x + 8``."""
+    y = x + 8
+    series = 1 / (12 * y) - 1 / (360 * F.pow(y, 3)) + 1 / (1260 * F.pow(y, 5)) - 1 / (1680 * F.pow(y, 7))
+    steps = x
+    for i in range(1, 8):
+        steps = steps * (x + i)
+    return F.exp((y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + series) / steps
 
 
 def clock_seconds(time_col: str | Column = "obs_time") -> Column:

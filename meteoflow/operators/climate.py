@@ -15,13 +15,18 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.columns import (
     clock_angle,
     exact_mean,
+    exact_part,
+    gamma,
     hashed_sample,
+    large_part,
     month_of,
     season_angle,
     year_of,
@@ -41,6 +46,8 @@ from meteoflow.operators.stations import bounded_broadcast, members, station_pos
 
 # log2 of the register count of the distinct-count sketches.
 SKETCH_LG_K = 16
+# Euler's constant.
+EULER = 0.5772156649015329
 
 # ---------------------------------------------------------------- row-wise views
 
@@ -229,7 +236,8 @@ def monthly_definitions_compared(temperature: DataFrame, first_year: int = 1960,
         .agg(
             F.max("value").alias("hi"),
             F.min("value").alias("lo"),
-            F.sum(F.col("value").cast("decimal(18,6)")).alias("day_sum"),
+            F.sum(exact_part("value")).alias("day_sum"),
+            F.sum(large_part("value")).alias("day_large"),
             F.count("value").alias("day_n"),
         )
     )
@@ -237,9 +245,9 @@ def monthly_definitions_compared(temperature: DataFrame, first_year: int = 1960,
         day.withColumns({"year": year_of("obs_date"), "month": month_of("obs_date")})
         .groupBy("year", "month", "station")
         .agg(
-            (F.sum(F.col("hi").cast("decimal(18,6)") + F.col("lo").cast("decimal(18,6)")).cast("double")
-             / (F.count(F.lit(1)) * 2)).alias("midrange_temp"),
-            (F.sum("day_sum").cast("double") / F.sum("day_n")).alias("mean_temp"),
+            (exact_mean(F.col("hi") + F.col("lo")) / 2).alias("midrange_temp"),
+            ((F.coalesce(F.sum("day_sum").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("day_large"), F.lit(0.0)))
+             / F.sum("day_n")).alias("mean_temp"),
             F.count(F.lit(1)).alias("n_days"),
             F.sum("day_n").alias("n_readings"),
         )
@@ -498,6 +506,13 @@ def frost_days(temperature: DataFrame, first_year: int | None = None, last_year:
     )
 
 
+def complete_years(temperature: DataFrame) -> DataFrame:
+    """Yearly means (station, year, mean_temp) of the years with a usable reading in all twelve months,
+    the unweighted mean of the monthly means."""
+    return monthly_means(usable_readings(temperature)).groupBy("station", "year").agg(
+        F.avg("mean_temp").alias("mean_temp"), F.count(F.lit(1)).alias("months")).filter("months = 12").drop("months")
+
+
 def temperature_trends(temperature: DataFrame, min_years: int = 10) -> DataFrame:
     """Linear trend of each station's yearly mean temperature, in degrees per decade.
 
@@ -505,9 +520,7 @@ def temperature_trends(temperature: DataFrame, min_years: int = 10) -> DataFrame
     the unweighted mean of the twelve monthly means. Stations with fewer than
     ``min_years`` such years (never below 2) are left out.
     """
-    years = monthly_means(usable_readings(temperature)).groupBy("station", "year").agg(
-        F.avg("mean_temp").alias("mean_temp"), F.count(F.lit(1)).alias("months")).filter("months = 12")
-    trend = years.groupBy("station").agg(
+    trend = complete_years(temperature).groupBy("station").agg(
         F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         (F.regr_slope("mean_temp", "year") * 10).alias("trend_per_decade"))
     return trend.filter(F.col("n_years") >= max(2, min_years))
@@ -524,3 +537,64 @@ def dry_spells(precipitation: DataFrame, dry_below: float = 1.0, min_days: int =
     runs = days.select("station", "obs_date", F.date_sub("obs_date", rank).alias("run")).groupBy("station", "run").agg(
         F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day"), F.count(F.lit(1)).alias("n_days"))
     return runs.filter(F.col("n_days") >= min_days).drop("run")
+
+
+def summary_by_level(temperature: DataFrame, region_members: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
+    """Temperature figures of every station-year, station, region-year, region, year and of the whole network.
+
+    Readings are reduced once, to one row per station and year; all levels
+    are grouping sets over those rows. Stations that no region lists have
+    region NULL; one that several list counts in each, and once in ``year`` and ``all``.
+    """
+    years = usable_readings(temperature, first_year, last_year).groupBy("station", year_of("obs_date").alias("year")).agg(
+        F.count("value").alias("n"), F.sum(exact_part("value")).alias("exact"), F.sum(large_part("value")).alias("large"),
+        F.max("value").alias("hi"), F.min("value").alias("lo"))
+
+    def levels(rows: DataFrame, sets: dict[str, tuple[str, ...]]) -> DataFrame:
+        keys = ["region", "station", "year"]
+        total = F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("large"), F.lit(0.0))
+        marks = {sum(1 << (2 - i) for i, k in enumerate(keys) if k not in used): level for level, used in sets.items()}
+        level = F.coalesce(*(F.when(F.grouping_id() == mark, name) for mark, name in marks.items()))
+        return (rows.withColumn("id", F.col("station")).groupingSets([[F.col(k) for k in used] for used in sets.values()], *keys)
+                .agg(level.alias("level"), F.count_distinct("id").alias("n_stations"), F.sum("n").alias("n_readings"),
+                     (total / F.sum("n")).alias("mean_temp"), F.max("hi").alias("max_temp"), F.min("lo").alias("min_temp"))
+                .where("n_readings > 0")
+                .select("level", *keys, "n_stations", "n_readings", "mean_temp", "max_temp", "min_temp"))
+
+    listed = years.join(bounded_broadcast(members(region_members)), "station", "left")
+    return levels(listed, {"station-year": ("region", "station", "year"), "station": ("region", "station"),
+                           "region-year": ("region", "year"), "region": ("region",)}).unionByName(
+        levels(years.withColumn("region", F.lit(None).cast("string")), {"year": ("year",), "all": ()}))
+
+
+def rain_return_levels(precipitation: DataFrame, min_years: int = 20, periods: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
+    """Daily rainfall that each station exceeds once in 10, 50 and 100 years on average.
+
+    A generalized extreme value distribution is fitted by L-moments to the
+    yearly maxima of the daily totals, of years with a total in every month.
+    Stations with fewer than ``min_years`` such years (never below 3), or with
+    equal maxima only, are left out.
+    """
+    days = daily_totals(usable_readings(precipitation))
+    years = (days.groupBy("station", year_of("obs_date").alias("year")).agg(
+        F.max("daily_precip").alias("x"), F.count_distinct(F.month("obs_date")).alias("months")).where("months = 12"))
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("x")) - 1
+    fit = years.withColumn("i", rank.cast("double")).groupBy("station").agg(
+        F.count("x").alias("n_years"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("b0"),
+        F.avg(F.col("x") * F.col("i")).alias("s1"), F.avg(F.col("x") * F.col("i") * (F.col("i") - 1)).alias("s2"))
+    fit = fit.where((F.col("n_years") >= max(3, min_years)) & (F.col("lo") < F.col("hi")))
+    for name, value in {
+        "b1": "s1 / (n_years - 1)", "b2": "s2 / ((n_years - 1) * (n_years - 2))", "l": "2 * b1 - b0",
+        "c": "2 / (3 + (6 * b2 - 6 * b1 + b0) / l) - ln(2) / ln(3)", "k": "7.859D * c + 2.9554D * c * c",
+    }.items():
+        fit = fit.withColumn(name, F.expr(value))
+    k, flat = F.col("k"), F.abs("k") < 1e-9  # at k = 0 the limits hold
+    fit = fit.withColumn("g", gamma(1 + k))
+    fit = fit.withColumn("a", F.when(flat, F.col("l") / math.log(2)).otherwise(F.col("l") * k / ((1 - F.pow(F.lit(2.0), -k)) * F.col("g"))))
+    fit = fit.withColumn("m", F.col("b0") - F.col("a") * F.when(flat, F.lit(EULER)).otherwise((1 - F.col("g")) / k))
+    levels = []
+    for years_apart in periods:
+        y = -math.log(1 - 1 / years_apart)
+        step = F.when(flat, F.lit(-math.log(y))).otherwise((1 - F.pow(F.lit(y), k)) / k)
+        levels.append((F.col("m") + F.col("a") * step).alias(f"level_{years_apart}"))
+    return fit.select("station", "n_years", *levels)

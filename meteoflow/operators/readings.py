@@ -74,20 +74,14 @@ def monthly_midranges(readings: DataFrame) -> DataFrame:
     """Mean over observed days of the daily midpoint (max + min) / 2, per
     (year, month, station), with the number of days.
 
-    The sum of daily (max + min) is formed as an exact decimal and halved once
-    at the end, so the monthly mean does not depend on the order in which
-    days are summed.
+    The daily sums max + min are averaged exactly and halved once at the end,
+    so the monthly mean does not depend on the order in which days are summed.
     """
-    days = daily_extremes(readings).withColumn(
-        "span_sum", F.col("max_temp").cast("decimal(18,6)") + F.col("min_temp").cast("decimal(18,6)")
-    )
     return (
-        days.withColumns({"year": year_of("obs_date"), "month": month_of("obs_date")})
+        daily_extremes(readings)
+        .withColumns({"year": year_of("obs_date"), "month": month_of("obs_date")})
         .groupBy("year", "month", "station")
-        .agg(
-            (F.sum("span_sum").cast("double") / (F.count("span_sum") * 2)).alias("midrange_temp"),
-            F.count("span_sum").alias("n_days"),
-        )
+        .agg((exact_mean(F.col("max_temp") + F.col("min_temp")) / 2).alias("midrange_temp"), F.count("max_temp").alias("n_days"))
     )
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import climate as C
+from meteoflow.operators import network as N
 from meteoflow.sources import tables as T
+from meteoflow.sources.store import stored
 
 # Region used by the regional report when none is given.
 DEFAULT_REGION = "Dalsholm"
@@ -226,3 +228,23 @@ def station_temperature_trends(spark: SparkSession, data_dir: str, min_years: in
 def station_dry_spells(spark: SparkSession, data_dir: str, dry_below: float = 1.0, min_days: int = 5) -> DataFrame:
     """Unbroken runs of dry days at each station."""
     return C.dry_spells(T.precipitation(spark, data_dir), dry_below, min_days)
+
+
+def temperature_summary_by_level(spark: SparkSession, data_dir: str, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
+    """Temperature figures at every level, from a station's year up to the whole network."""
+    return C.summary_by_level(T.temperature(spark, data_dir), T.region_members(spark, data_dir), first_year, last_year)
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str, min_years: int = 20) -> DataFrame:
+    """Daily rainfall that each station exceeds once in 10, 50 and 100 years on average."""
+    return C.rain_return_levels(T.precipitation(spark, data_dir), min_years)
+
+
+def station_record_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each station's temperatures shift most against its neighbours'."""
+    return N.record_breaks(T.temperature(spark, data_dir), T.catalog(spark, data_dir))
+
+
+def gap_filled_daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperatures of every station without holes, written as a table and read back."""
+    return stored(N.gap_filled_days(T.temperature(spark, data_dir), T.catalog(spark, data_dir)), "gap-filled-days")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
@@ -29,6 +29,7 @@ from meteoflow.sources.store import (
     write_months,
     write_table,
 )
+from meteoflow.sources.text import register_view, typed_lines
 from meteoflow.streaming import jobs as S
 
 DELIVERY_LOG_SCHEMA = T_.StructType(
@@ -268,3 +269,15 @@ def run_ingest_deliveries(spark: SparkSession, landing_dir: str, work_root: str)
         raise q.exception()
     return {"readings": S.ingested_readings(spark, work_root).count(),
             "quarantined": S.quarantined_lines(spark, work_root).count()}
+
+
+def typed_reading_lines(spark: SparkSession, data_dir: str, kind: str = "temperature", strict: bool = False,
+                        view: str = "typed_readings", left_out: Observation | None = None) -> DataFrame:
+    """Raw reading lines of all deliveries as a typed table, open to SQL under the name ``view``.
+
+    ``left_out`` observes the number of lines that are no readings, ``strict`` fails at the first.
+    """
+    lines = T.landing_lines(spark, data_dir).where(F.col("file_name").startswith(f"{kind}-readings_"))
+    rows = typed_lines(lines, strict, left_out=left_out)
+    register_view(rows, view)
+    return rows

@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.functions.columns import exact_mean
 from meteoflow.operators import backtest as B
 from meteoflow.operators import forecast as K
+from meteoflow.operators import learned as L
+from meteoflow.operators.readings import usable_readings
 from meteoflow.operators.stations import attach_positions, position_drop_counts, unique_positions
 from meteoflow.plans.deliveries import read_merged_history, run_merge_deliveries, station_catalog_upsert
 from meteoflow.session import fresh_work_dir
@@ -170,3 +173,26 @@ def next_day_station_forecast(spark: SparkSession, data_dir: str, work_root: str
         "station", "target_date", "target_time", F.col("target_lat").alias("lat"), F.col("target_lon").alias("lon"),
         "predicted_sum", "predicted_product")
     return read_table(spark, f"{root}/forecasts", write_table(rows, f"{root}/forecasts"))
+
+
+def run_learned_forecast(spark: SparkSession, data_dir: str, model_root: str, cutoff: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    """Learn a temperature model from the readings before ``cutoff`` and forecast all later ones.
+
+    ``model_root/model`` keeps the model as a versioned table, for forecasts by
+    :func:`meteoflow.operators.learned.forecast`, and ``model_root/errors`` the mean
+    absolute errors of the model and of predicting the mean everywhere.
+    """
+    readings, catalog = T.temperature(spark, data_dir), T.catalog(spark, data_dir)
+    history = readings.filter(F.col("obs_date") < F.lit(cutoff))
+    write_table(L.learn(history, catalog), f"{model_root}/model")
+    model = read_table(spark, f"{model_root}/model", schema=L.MODEL_SCHEMA)
+    later = attach_positions(usable_readings(readings).filter(F.col("obs_date") >= F.lit(cutoff)), catalog)
+    found = L.forecast(model, later).select("station", "obs_date", "obs_time", "value", "predicted_temp")
+    mean = attach_positions(usable_readings(history), catalog).agg(exact_mean("value")).first()[0] or 0.0
+    write_table(L.errors(found, mean), f"{model_root}/errors")
+    return found
+
+
+def learned_temperature_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    """Every reading from ``cutoff`` on with the forecast of a model learnt from the earlier ones."""
+    return run_learned_forecast(spark, data_dir, fresh_work_dir(spark, "learned-forecast"), cutoff)

@@ -11,7 +11,7 @@ NaN and an empty value as NULL, which the reports then treat as unusable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.lines import (
@@ -157,3 +157,31 @@ def typed_readings(lines: DataFrame, strict: bool = True, line: str = "value") -
         "value",
         "quality",
     )
+
+
+def typed_lines(lines: DataFrame, strict: bool = False, line: str = "line", left_out: Observation | None = None) -> DataFrame:
+    """Raw reading lines as typed columns, read leniently: dates and times are not checked and texts stay as delivered.
+
+    A line needs five ``;`` fields or more, a date that starts with three
+    numbers and a value that is a number or NaN. Others are left out; with
+    ``strict`` the first of them fails the job. ``left_out`` observes how many
+    there were (``lines``) while the result is computed.
+    """
+    fields = F.split(without_carriage_return(F.col(line)), ";", -1)
+    day = F.split(F.get(fields, F.lit(1)), "-", -1)
+    value = F.trim(F.get(fields, F.lit(3)))
+    number = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])\z"
+    parts = [F.get(day, F.lit(i)) for i in range(3)]
+    ok = (F.size(fields) >= 5) & value.rlike(number)
+    for p in parts:
+        ok = ok & F.coalesce(p.rlike(r"^[0-9]{1,9}\z"), F.lit(False))
+    rows = lines.select(F.col(line).alias("line"), F.coalesce(ok, F.lit(False)).alias("ok"), fields.alias("f"), F.array(*parts).alias("d"), value.alias("v"))
+    if strict:
+        rows = rows.withColumn("ok", F.when(F.col("ok"), True).otherwise(
+            F.raise_error(F.concat(F.lit("not a reading line: "), F.coalesce("line", F.lit("NULL"))))))
+    if left_out is not None:
+        rows = rows.observe(left_out, F.count_if(~F.col("ok")).alias("lines"))
+    number = F.when(F.lower("v") == "nan", F.lit(float("nan"))).otherwise(F.col("v").try_cast("double"))
+    return rows.where("ok").select(
+        F.col("f")[0].alias("station"), *(F.col("d")[i].cast("bigint").alias(n) for i, n in enumerate(("year", "month", "day"))),
+        F.col("f")[2].alias("time"), number.alias("value"), F.col("f")[4].alias("quality"))
