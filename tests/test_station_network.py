@@ -123,7 +123,7 @@ def test_typed_lines_are_read_leniently(spark, scratch):
     assert left_out.get == {"lines": 4}
     assert found[:2] == [("1", 2013, 2, 3, "1", -5.0, ""), ("1", 2013, 13, 40, "24:00:00", 1.5, "G ")]
     assert found[2][:5] == ("x ", 1, 2, 3, "") and math.isnan(found[2][5])
-    assert spark.sql("select count(*) from typed_readings where month = 2").first()[0] == 1
+    assert spark.sql("select count(*) from typed_readings where month = 2").first()[0] == 2
     with pytest.raises(Exception, match="not a reading line"):
         deliveries.typed_reading_lines(spark, scratch, strict=True).collect()
 
