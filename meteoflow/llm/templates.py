@@ -1,9 +1,10 @@
 """Removal of lines that recur across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line's place is its number of words and its
-leading words. At that place, lines that agree in the same fields, and these are
-most of their fields, are one template; a place may have many. The other fields
-are variable; words with digits always are.
+leading words, in which all words with digits count as one. At that place, lines
+that agree in the same fields, and these are most of their fields, are one
+template; a place may have many. The other fields are variable. Two different
+numbers are different fields, so rows of a table aren't a template.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ def parse(texts: list[bytes], leading: int) -> tuple[np.ndarray, ...]:
         none = np.zeros(0, np.int64)
         return none, none, none.view(np.uint64), none.view(np.uint64), np.zeros((0, FIELDS), np.uint32)
     digits = np.add.reduceat((raw >= 48) & (raw <= 57), firsts, dtype=np.int64)
-    hashes = np.where(digits > 0, VARIABLE, hashes)
     breaks = np.flatnonzero(raw == 10)
     lines, begins, sizes = np.unique(np.searchsorted(breaks, firsts), return_index=True, return_counts=True)
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
@@ -46,7 +46,8 @@ def parse(texts: list[bytes], leading: int) -> tuple[np.ndarray, ...]:
     size = np.repeat(sizes, sizes)
     placed = mixed(hashes + at.astype(np.uint64) * np.uint64(BASE))
     form = mixed(np.add.reduceat(placed, begins) + sizes.astype(np.uint64))
-    leaf = mixed(np.add.reduceat(np.where(at < leading, placed, 0), begins) + sizes.astype(np.uint64))
+    led = np.where(digits > 0, mixed(VARIABLE + at.astype(np.uint64) * np.uint64(BASE)), placed)
+    leaf = mixed(np.add.reduceat(np.where(at < leading, led, 0), begins) + sizes.astype(np.uint64))
     field = np.where(size > FIELDS, at * FIELDS // size, at)
     fields = np.zeros(len(lines) * FIELDS, np.uint64)
     runs = np.flatnonzero(np.diff(field, prepend=-1) != 0) if len(field) else field
@@ -158,13 +159,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 3,
     is lost from the corpus. Lines without words stay. A null text stays
     null; a document may end up with an empty text. A row without
     a doc_id counts towards templates but keeps its lines. Rows that share a
-    doc_id lose the same lines.
+    doc_id lose the same lines. An earlier column n_dropped is replaced.
     """
+    docs = docs.drop("n_dropped")
     lines = parsed_lines(docs, leading)
     gone = (lines.select("doc_id", "line", "form").join(recurring(lines, min_docs, alike), "form").where("doc_id <> first")
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
-    split = F.split("text", "\n", -1)
-    stay = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left").select(
-        *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(stay).alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_dropped"))
+            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    lost = gone["lines"]  # by table, since docs may have a column of that name
+    stay = F.array_join(F.filter(F.split(docs["text"], "\n", -1), lambda x, i: ~F.array_contains(lost, i)), "\n")
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left").select(
+        *[F.when(lost.isNull(), docs[c]).otherwise(stay).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        F.coalesce(F.size(lost), F.lit(0)).alias("n_dropped"))
