@@ -46,6 +46,8 @@ from meteoflow.operators.stations import bounded_broadcast, members, station_pos
 
 # log2 of the register count of the distinct-count sketches.
 SKETCH_LG_K = 16
+# Size parameter of the quantile sketches: larger ones are more exact.
+QUANTILE_K = 400
 # Euler's constant.
 EULER = 0.5772156649015329
 
@@ -598,3 +600,22 @@ def rain_return_levels(precipitation: DataFrame, min_years: int = 20, periods: t
         step = F.when(flat, F.lit(-math.log(y))).otherwise((1 - F.pow(F.lit(y), k)) / k)
         levels.append((F.col("m") + F.col("a") * step).alias(f"level_{years_apart}"))
     return fit.select("station", "n_years", *levels)
+
+
+def month_sketches(temperature: DataFrame) -> DataFrame:
+    """Number of finite readings and a mergeable quantile sketch of every station-month."""
+    finite = usable_readings(temperature).where(F.abs("value") < float("inf"))
+    return finite.groupBy("station", year_of("obs_date").alias("year"), month_of("obs_date").alias("month")).agg(
+        F.count("value").alias("n_readings"), F.kll_sketch_agg_double("value", F.lit(QUANTILE_K)).alias("sketch"))
+
+
+def regional_percentiles(sketches: DataFrame, region_members: DataFrame, first_year: int = 1960, last_year: int = 2014,
+                         percents: tuple[int, ...] = (5, 50, 95)) -> DataFrame:
+    """Percentiles of the members' temperatures per region and calendar month, from station-month sketches alone.
+
+    Ranks are off by less than one percent of the readings, as good as always.
+    """
+    rows = sketches.where(F.col("year").between(first_year, last_year)).join(bounded_broadcast(members(region_members)), "station")
+    merged = rows.groupBy("region", "month").agg(F.sum("n_readings").alias("n_readings"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select("region", "month", "n_readings",
+                         *(F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p:02}") for p in percents))

@@ -10,14 +10,17 @@ so a job stopped at any point and restarted applies each delivery once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from meteoflow.operators import deliveries as D
+from meteoflow.operators.climate import month_sketches, regional_percentiles
 from meteoflow.operators.readings import monthly_means, usable_readings
 from meteoflow.operators.stations import station_positions, unique_positions
+from meteoflow.session import fresh_work_dir
 from meteoflow.sources import tables as T
 from meteoflow.sources.store import (
     append_log,
@@ -173,6 +176,7 @@ def read_merged_history(spark: SparkSession, work_root: str) -> DataFrame | None
     return read_months(spark, _history_root(work_root), D.HISTORY_DDL).select(*D.READING_COLUMNS)
 
 
+SUMMARIES_DDL = "station string, year bigint, month bigint, n_readings bigint, sketch binary, month_start date"
 MEANS_DDL = "year bigint, month bigint, station string, avg_temp double, month_start date"
 
 
@@ -186,17 +190,27 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
     refresh is caught up by the next run. The means of a touched month's other
     stations are carried over as they are.
     """
-    means_root, refreshed_root = f"{work_root}/monthly_mean", f"{work_root}/refreshed"
+    def means(rows: DataFrame) -> DataFrame:
+        m = monthly_means(usable_readings(rows, first_year, last_year))
+        return m.select("year", "month", "station", F.col("mean_temp").alias("avg_temp"))
+
+    return _refresh_months(spark, lines, base_history_path, work_root, "monthly_mean", "refreshed", MEANS_DDL, means)
+
+
+def _refresh_months(spark: SparkSession, lines: DataFrame, base_history_path: str, work_root: str, table: str, log: str,
+                    schema: str, summarise: Callable[[DataFrame], DataFrame]) -> dict:
+    """Merge new temperature deliveries, then recompute a stored table with a row for each
+    (station, year, month) where they touched it. ``summarise`` makes the rows from readings."""
+    table_root, refreshed_root = f"{work_root}/{table}", f"{work_root}/{log}"
     run_merge_deliveries(spark, lines, base_history_path, "temperature", work_root)
     hist_root = _history_root(work_root)
 
-    def means(rows: DataFrame) -> DataFrame:
-        m = monthly_means(usable_readings(rows, first_year, last_year))
-        return m.select("year", "month", "station", F.col("mean_temp").alias("avg_temp")).withColumn(
+    def rows_of(readings: DataFrame) -> DataFrame:
+        return summarise(readings).withColumn(
             "month_start", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1)))
 
-    if latest_version(spark, f"{means_root}/manifest") is None:
-        write_months(means(read_months(spark, hist_root, D.HISTORY_DDL)), means_root, "month_start", "base", None)
+    if latest_version(spark, f"{table_root}/manifest") is None:
+        write_months(rows_of(read_months(spark, hist_root, D.HISTORY_DDL)), table_root, "month_start", "base", None)
         append_log(read_log(spark, f"{work_root}/merged", MERGE_LOG_SCHEMA), refreshed_root)
         return {"refreshed_months": "all"}
     pending = read_log(spark, f"{work_root}/merged", MERGE_LOG_SCHEMA).join(
@@ -207,16 +221,36 @@ def run_refresh_monthly_mean(spark: SparkSession, lines: DataFrame, base_history
     touched = stored(parsed.filter(F.col("reason").isNull()).select(
         "station", F.trunc("obs_date", "month").alias("month_start")).distinct(), "touched-station-months")
     months = _delivered_months(touched.withColumnRenamed("month_start", "obs_date"))
-    base_version = latest_version(spark, f"{means_root}/manifest")
+    base_version = latest_version(spark, f"{table_root}/manifest")
     readings = read_months(spark, hist_root, D.HISTORY_DDL, months=months).withColumn("month_start", F.trunc("obs_date", "month"))
-    fresh = means(readings.join(touched, ["station", "month_start"], "left_semi").drop("month_start"))
-    others = read_months(spark, means_root, MEANS_DDL, date_col="month_start", months=months, version=base_version).join(
+    fresh = rows_of(readings.join(touched, ["station", "month_start"], "left_semi").drop("month_start"))
+    others = read_months(spark, table_root, schema, date_col="month_start", months=months, version=base_version).join(
         touched, ["station", "month_start"], "left_anti")
-    write_months(fresh.unionByName(others), means_root, "month_start", uuid.uuid4().hex, base_version, months=months)
+    write_months(fresh.unionByName(others), table_root, "month_start", uuid.uuid4().hex, base_version, months=months)
     append_log(pending, refreshed_root)
     return {"refreshed_months": sorted(months)}
 
 
+def run_refresh_temperature_summaries(spark: SparkSession, lines: DataFrame, base_history_path: str, work_root: str) -> dict:
+    """Merge new temperature deliveries and keep the stored summaries of all station-months current.
+
+    A summary is the number of readings and a quantile sketch, a few kilobytes
+    whatever the number of readings. :func:`read_temperature_summaries` gives them.
+    """
+    return _refresh_months(spark, lines, base_history_path, work_root, "temperature_summary", "summarised", SUMMARIES_DDL, month_sketches)
+
+
+def read_temperature_summaries(spark: SparkSession, work_root: str) -> DataFrame:
+    return read_months(spark, f"{work_root}/temperature_summary", SUMMARIES_DDL, date_col="month_start").drop("month_start")
+
+
+def regional_temperature_percentiles(spark: SparkSession, data_dir: str, first_year: int = 1960, last_year: int = 2014) -> DataFrame:
+    """The usual range of temperatures in each region and calendar month, from summaries kept current by deliveries."""
+    work = fresh_work_dir(spark, "temperature-summaries")
+    run_refresh_temperature_summaries(spark, T.landing_lines(spark, data_dir), T.table_path(data_dir, "temperature_readings"), work)
+    return regional_percentiles(read_temperature_summaries(spark, work), T.region_members(spark, data_dir), first_year, last_year)
+
+
 def read_monthly_means(spark: SparkSession, work_root: str) -> DataFrame:
     return read_months(spark, f"{work_root}/monthly_mean", MEANS_DDL, date_col="month_start").drop("month_start")
 

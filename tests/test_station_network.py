@@ -128,6 +128,21 @@ def test_typed_lines_are_read_leniently(spark, scratch):
         deliveries.typed_reading_lines(spark, scratch, strict=True).collect()
 
 
+def test_percentiles_come_from_summaries_within_their_error(spark, small_dir):
+    found = deliveries.regional_temperature_percentiles(spark, small_dir).collect()
+    merged = deliveries.merge_deliveries_into_temperature_history(spark, small_dir).where("year(obs_date) between 1960 and 2014 and not isnan(value)")
+    members = spark.read.parquet(f"{small_dir}/region_members.parquet").select("region", "station").distinct()
+    want = {(r.region, r.month): np.sort(r.v) for r in merged.join(members, "station").groupBy("region", F.month("obs_date").alias("month")).agg(
+        F.collect_list("value").alias("v")).collect()}
+    assert len(found) == len(want) > 0
+    for r in found:
+        values = want[r.region, r.month]
+        assert r.n_readings == len(values)
+        for p, x in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            below, upto = np.searchsorted(values, x) / len(values), np.searchsorted(values, x, "right") / len(values)
+            assert upto > below and below <= p + 0.02 and upto >= p - 0.02
+
+
 def test_each_outage_is_alerted_once_also_after_a_restart(spark, scratch):
     """Station 1 falls silent twice, 2 sends only old readings later on, 3 keeps reporting."""
     def at(day, hour=8):
