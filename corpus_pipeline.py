@@ -38,8 +38,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return packing.pack_documents(docs, tokens.tokenizer(spark, "byte_bpe_50k.json"))
+    """Every document's tokens with their place in training sequences; ``packing.sequences`` joins them."""
+    return packing.pack_documents(docs, tokens.tokenizer(spark, "byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
