@@ -51,3 +51,20 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(ends)
+
+
+def span_hashes(text: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of bytes from one of the ascending ``begins`` to the next; the last goes to the end."""
+    global _up, _down
+    ends, out, i = np.append(begins[1:], len(text)), np.zeros(len(begins), np.uint64), 0
+    while i < len(begins):
+        j = max(i + 1, int(np.searchsorted(ends, begins[i] + CHUNK, "right")))
+        a = text[begins[i]: ends[j - 1]]
+        if len(a) > len(_up):
+            _up, _down = powers(BASE, len(a)), powers(INVERSE, len(a))
+        sums = np.zeros(len(a) + 1, np.uint64)
+        np.cumsum(_up[: len(a)] * (a + np.uint64(1)), out=sums[1:])
+        first, last = begins[i:j] - begins[i], ends[i:j] - begins[i]
+        out[i:j] = mixed((sums[last] - sums[first]) * _down[first])
+        i = j
+    return out

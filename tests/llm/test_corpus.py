@@ -171,6 +171,8 @@ def test_packing(spark, docs, none):
 
 def test_encoder_is_exact(spark):
     texts = ["a  b", " x \n\n y", "é, b.c 's I'm", "a <|endoftext|> b", "\x1c a　b  ", *filter(None, made_up_texts())]
+    draw, signs = np.random.default_rng(8), [*"aZéßñÿ×÷DŽﬁ 日а'.,!?|*#$%&-(“”¿0 7\n\t\r\x00\x85\u00a0\u2003\u2028\u3000\u0301😀", *" " * 12, " the", "'s", " It"]
+    texts += ["".join(draw.choice(signs, n)) for n in draw.integers(0, 60, 3000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = tokens.Encoder(tokens.tokenizer(spark, name).value)
         assert [x.tolist() for x in encoder(texts)] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
