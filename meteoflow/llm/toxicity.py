@@ -39,8 +39,8 @@ MARKS = b".,;:!?|*#$%&\"'()[]{}<>-_/"
 #: White space as spaces and capitals as small letters; what parts two texts; what ends a sentence.
 SPACES = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 PARTING, STOPS = b" \x01\x01 ", np.frombuffer(b".!?\x01", np.uint8)
-#: Hashes of words near no landmark that a Python process remembers, about.
-CLEAN_KEPT = 2_000_000
+#: Places for the hashes of words near no landmark that a Python process remembers; a newer word takes an older one's.
+CLEAN_PLACES = 1 << 21
 
 
 @cache
@@ -95,7 +95,7 @@ class Likeness:
         row, _ = np.nonzero(weights)
         np.add.at(self.table, (self.place[codes[weights > 0]], row), weights[weights > 0] / norm[row])
         self.most = self.table.max(axis=1)[self.place].astype(np.float32)
-        self.clean = np.zeros(0, np.uint64)  # hashes of words that come near no landmark
+        self.clean: np.ndarray | None = None  # hashes of words that come near no landmark
 
     def close(self, letters: np.ndarray) -> np.ndarray:
         """Rows whose likeness to some landmark may count, by a bound that is quick to compute."""
@@ -139,8 +139,10 @@ def telling_sentences(texts: list[bytes | None], like: Likeness) -> np.ndarray:
     sentence = np.cumsum(stop) - stop
 
     distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    at = np.minimum(np.searchsorted(like.clean, distinct), max(0, len(like.clean) - 1))
-    new = np.flatnonzero(like.clean[at] != distinct) if len(like.clean) else np.arange(len(distinct))
+    if like.clean is None:
+        like.clean = np.zeros(CLEAN_PLACES, np.uint64)
+    place = (distinct & np.uint64(CLEAN_PLACES - 1)).astype(np.int64)
+    new = np.flatnonzero(like.clean[place] != distinct)
     new = new[np.argsort((ends - firsts)[first[new]], kind="stable")]
     near, values, i = np.full(len(distinct), -1), [np.zeros((0, len(like.landmarks)))], 0
     while i < len(new):
@@ -151,8 +153,8 @@ def telling_sentences(texts: list[bytes | None], like: Likeness) -> np.ndarray:
         near[part[hit]] = sum(map(len, values)) + np.arange(len(hit))
         values.append(found[hit])
         i += step
-    if len(like.clean) < CLEAN_KEPT:
-        like.clean = np.union1d(like.clean, distinct[new[near[new] < 0]])
+    harmless = new[near[new] < 0]
+    like.clean[place[harmless]] = distinct[harmless]
     value, hits = near[which], np.flatnonzero(near[which] >= 0)
     value = value[hits]
 
@@ -177,7 +179,11 @@ def telling_sentences(texts: list[bytes | None], like: Likeness) -> np.ndarray:
 
 
 def piece_counts(rows: DataFrame) -> DataFrame:
-    """In how many texts with label y = 1, and with 0, each word and each five-letter beginning occurs."""
+    """In how many texts with label y = 1, and with 0, each word and each five-letter beginning occurs.
+
+    Words of under four letters are left out: they hold one subsequence at
+    most, which many harmless words share.
+    """
     def run(batches):
         for b in batches:
             counts = {0: Counter(), 1: Counter()}
