@@ -74,7 +74,7 @@ class Phrases:
             terms = word_hashes(text.translate(WORDS))[0]
             if len(terms):
                 windows = np.lib.stride_tricks.sliding_window_view(terms, min(window, len(terms)))
-                found[windows.shape[1]].append((np.repeat(item, len(windows)), windows))
+                found[windows.shape[1]].append((np.repeat(np.array([item], object), len(windows)), windows))
         both = {n: (np.concatenate([x[0] for x in w]).tolist(), np.concatenate([x[1] for x in w])) for n, w in found.items()}
         self.terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.ravel() for _, w in both.values())]))
         self.windows = {n: (items, np.searchsorted(self.terms, w)) for n, (items, w) in both.items()}
@@ -151,7 +151,7 @@ def search(index: DataFrame, items: DataFrame, window: int = 13, slop: int = 0,
             for b in batches:
                 for row in (b.slice(i, 1).to_pylist()[0] for i in range(b.num_rows)):
                     out: list[list] = []
-                    for doc, item, a, e in sorted(search_block(row, phrases.value, slop)):
+                    for doc, item, a, e in sorted(search_block(row, phrases.value, slop), key=lambda m: (m[0], m[1] is None, m[1] or "", m[2:])):
                         if out and out[-1][1:3] == [doc, item] and a <= out[-1][4]:
                             out[-1][4] = max(e, out[-1][4])
                         else:
@@ -163,7 +163,7 @@ def search(index: DataFrame, items: DataFrame, window: int = 13, slop: int = 0,
 
         return index.mapInArrow(run, schema)
 
-    rows = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).where(F.col(id_col).isNotNull())
+    rows = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary"))
     for item, text in rows.toLocalIterator():
         batch.append((item, bytes(text or b"")))
         held += len(text or b"")
@@ -184,8 +184,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     matched, items_sha256 is the SHA-256 of their sorted ids joined by commas,
     and contaminated tells whether ``share`` of the words or more are hit. A
     null or blank text has no words and is clean. Repeated rows and rows
-    without a doc_id are judged each on its own. Items without an id or
-    without words match nothing. Other columns are ignored.
+    without a doc_id are judged each on its own. An item without an id marks
+    words like any other, but n_items and items_sha256 can't name it; one
+    without words matches nothing. Other columns are ignored.
     """
     index = build_index(docs)
     found = search(index, items, window, slop)
