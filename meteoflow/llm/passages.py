@@ -22,9 +22,9 @@ from meteoflow.llm.common import kept, small_batches
 from meteoflow.llm.hashing import BASE, INVERSE, mixed, powers, word_hashes
 
 SPACES = bytes(32 if 9 <= c <= 13 else c for c in range(256))
-#: Runs of windows from which on an anchor's windows are dealt out one by one; parts that equal windows are
-#: then dealt to; windows in one index, about.
-OFTEN, PARTS, INDEX = 1000, 32, 400_000
+#: Windows from which on those of one anchor are dealt out one by one; parts that equal windows are then
+#: dealt to; windows in one index, about.
+OFTEN, PARTS, INDEX = 15_000, 32, 400_000
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -88,68 +88,71 @@ class Index:
 
 
 def anchors(docs: DataFrame, window: int) -> DataFrame:
-    """Stored runs of windows with one anchor: (doc_id, anchor, start, n)."""
+    """Stored runs of windows with one anchor: (doc_id, copy, anchor, start, n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, rows = [], [np.zeros((3, 0), np.int64)]
-            for doc_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
+            ids, rows = [], [np.zeros((4, 0), np.int64)]
+            for doc_id, text, copy in zip(*(c.to_pylist() for c in b.columns), strict=True):
                 half = halves(text or b"", window)
                 if doc_id is None or not len(half):
                     continue
                 low = lowest(half, window - window // 2 + 1)
                 starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-                rows.append(np.stack([low[starts].view(np.int64), starts, np.diff(starts, append=len(low))]))
+                rows.append(np.stack([low[starts].view(np.int64), starts, np.diff(starts, append=len(low)), np.full(len(starts), copy)]))
                 ids.append(np.full(len(starts), doc_id))
             found = np.concatenate(rows, axis=1)
             ids = np.concatenate(ids) if ids else found[0]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2].astype(np.int32))],
-                                             ["doc_id", "anchor", "start", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(found[3]), pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2].astype(np.int32))],
+                ["doc_id", "copy", "anchor", "start", "n"])
 
-    return kept(docs.mapInArrow(run, "doc_id long, anchor long, start int, n int"), "anchors")
+    return kept(docs.mapInArrow(run, "doc_id long, copy long, anchor long, start int, n int"), "anchors")
 
 
 def shared_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Windows that may repeat, by shard: (shard, doc_id, start, pairs, role); role 0 is both indexed and streamed."""
+    """Windows that may repeat, by shard: (shard, doc_id, copy, start, pairs, role); role 0 is both indexed and streamed."""
     runs = anchors(docs, window)
-    often = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("runs"))
-    often = often.where("low < high").select("anchor", (F.col("runs") > OFTEN).alias("often"))
-    lists = runs.join(often, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "often")).alias("runs"))
+    often = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("n").alias("windows"))
+    often = often.where("low < high").select("anchor", (F.col("windows") > OFTEN).alias("often"))
+    lists = runs.join(often, "anchor").groupBy("doc_id", "copy").agg(
+        F.collect_list(F.struct("anchor", "start", "n", "often")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for doc_id, text, own in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            for doc_id, copy, text, own in zip(*(c.to_pylist() for c in b.columns), strict=True):
                 half = (halves(text, window) >> np.uint64(32)).astype(np.uint32)
                 for r in own:
                     at = np.arange(r["start"], r["start"] + r["n"])
                     pairs = np.stack([half[at], half[at + window - window // 2]], axis=1)
                     if r["often"]:
                         keys = mixed(pairs.astype(np.uint64) @ np.array([BASE, INVERSE], np.uint64)).view(np.int64)
-                        out += [(k, doc_id, s, p.tobytes(), 2) for k, s, p in zip(keys.tolist(), at.tolist(), pairs, strict=True)]
+                        out += [(k, doc_id, copy, s, p.tobytes(), 2) for k, s, p in zip(keys.tolist(), at.tolist(), pairs, strict=True)]
                     else:
-                        out.append((r["anchor"], doc_id, r["start"], pairs.tobytes(), 0))
-            columns = zip(*out, strict=True) if out else [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()]
+                        out.append((r["anchor"], doc_id, copy, r["start"], pairs.tobytes(), 0))
+            columns = zip(*out, strict=True) if out else [[]] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["shard", "doc_id", "start", "pairs", "role"])
+                                             ["shard", "doc_id", "copy", "start", "pairs", "role"])
 
-    rows = kept(docs.join(lists, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        run, "shard long, doc_id long, start int, pairs binary, role int"), "windows")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    rows = kept(docs.join(lists, ["doc_id", "copy"]).select("doc_id", "copy", "text", "runs").mapInArrow(
+        run, "shard long, doc_id long, copy long, start int, pairs binary, role int"), "windows")
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS)).cast("int")
     firsts = rows.where("role = 2").groupBy("shard", "pairs").agg(F.min("doc_id").alias("doc_id")).select(
-        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), "shard", "doc_id", F.lit(0).alias("start"), "pairs", F.lit(1).alias("role"))
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), "shard", "doc_id", F.lit(0).cast("long").alias("copy"),
+        F.lit(0).alias("start"), "pairs", F.lit(1).alias("role"))
     streamed = rows.select(F.when(F.col("role") == 2, part).otherwise(0).alias("part"), *rows.columns)
     return streamed.unionByName(firsts).withColumn("shard", F.xxhash64("shard", "part")).drop("part")
 
 
 def repeated(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Stretches of words (doc_id, start, end) covered by windows that also start in a document with a smaller doc_id."""
+    """Stretches of words (doc_id, copy, start, end) covered by windows that also start in a document with a smaller doc_id."""
     dealt = shared_windows(docs, window)
     dealt = dealt.repartition("shard").sortWithinPartitions("shard")
 
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(rows).combine_chunks()
-        doc, start, role = (rows.column(c).to_numpy() for c in ("doc_id", "start", "role"))
+        doc, copy, start, role = (rows.column(c).to_numpy() for c in ("doc_id", "copy", "start", "role"))
         pairs = rows.column("pairs").to_pylist()
         n = np.fromiter(map(len, pairs), np.int64, len(pairs)) // 8
         windows = np.frombuffer(b"".join(pairs), np.uint32).reshape(-1, 2)
@@ -159,13 +162,13 @@ def repeated(docs: DataFrame, window: int = 50) -> DataFrame:
         own = row[stream]
         at = (start[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n))[stream]
         hit = np.flatnonzero(first < doc[own])
-        own, at = doc[own[hit]], at[hit]
-        order = np.lexsort((at, own))
-        own, at = own[order], at[order]
-        new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (at[1:] > at[:-1] + window)])) if len(own) else own
+        own, copy, at = doc[own[hit]], copy[own[hit]], at[hit]
+        order = np.lexsort((at, copy, own))
+        own, copy, at = own[order], copy[order], at[order]
+        new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (copy[1:] != copy[:-1]) | (at[1:] > at[:-1] + window)])) if len(own) else own
         ends = np.append(new[1:], len(own))[: len(new)] - 1
-        return pa.RecordBatch.from_arrays([pa.array(own[new]), pa.array(at[new].astype(np.int32)), pa.array((at[ends] + window).astype(np.int32))],
-                                          ["doc_id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(own[new]), pa.array(copy[new]), pa.array(at[new].astype(np.int32)), pa.array((at[ends] + window).astype(np.int32))],
+                                          ["doc_id", "copy", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -181,7 +184,7 @@ def repeated(docs: DataFrame, window: int = 50) -> DataFrame:
         if held:
             yield search(held)
 
-    return dealt.mapInArrow(run, "doc_id long, start int, end int")
+    return dealt.mapInArrow(run, "doc_id long, copy long, start int, end int")
 
 
 def drop_repeated(docs: DataFrame, window: int = 50, keep_text: bool = True) -> DataFrame:
@@ -191,12 +194,13 @@ def drop_repeated(docs: DataFrame, window: int = 50, keep_text: bool = True) ->
     kept_sha256 (of the words kept, joined by one space) and, with
     ``keep_text``, that text. Windows are judged on the input. Null and empty
     texts have no words; texts shorter than a window keep all. Rows that share
-    a doc_id don't count as repeats of each other, and a row without one keeps
+    a doc_id don't count as repeats of each other, whatever their texts, and a row without one keeps
     its words and takes none from others. Other columns are ignored.
     """
     small_batches(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    gone = repeated(rows, window).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                       F.xxhash64("text").alias("copy"))  # tells texts that share a doc_id apart
+    gone = repeated(rows, window).groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -214,5 +218,5 @@ def drop_repeated(docs: DataFrame, window: int = 50, keep_text: bool = True) ->
             yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + keep_text])
 
-    return rows.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(
+    return rows.join(gone, ["doc_id", "copy"], "left").select("doc_id", "text", "gone").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text)
