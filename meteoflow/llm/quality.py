@@ -180,5 +180,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     """``docs`` without those scored under the threshold, whatever their id; trains as :func:`quality_scores`."""
     stats = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), with_statistics(docs).alias("x")), "statistics")
     model = fit(labelled(stats.where(~held_out(5, 0)), labels, "quality"))
-    score = score_column(model, with_statistics(docs))
-    return docs.withColumn("_score", score).where(F.col("_score") >= threshold).select(*docs.columns)
+    return docs.where(score_column(model, with_statistics(docs)) >= threshold)

@@ -73,7 +73,8 @@ def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
 def write(docs: DataFrame, folder: str, tokenizer: Broadcast, end_id: int = 1, length: int = 2048, kind: str = "uint16") -> DataFrame:
     """Write all documents to ``folder`` and return its stored list of files (part, ids, documents, n_tokens).
 
-    ``folder`` must be one that every executor and pyarrow reach. A null text
+    ``folder`` must be one that every executor and pyarrow reach; without a
+    scheme it is on Spark's default file system. A null text
     is empty, and each document ends with ``end_id``. Rows without a doc_id
     come first, rows that share one follow each other. A task that runs again
     writes files of new names, and only those of finished tasks are listed.
@@ -103,6 +104,9 @@ def write(docs: DataFrame, folder: str, tokenizer: Broadcast, end_id: int = 1, l
                     file.write_batch(pa.record_batch([pa.array(c, pa.int64()) for c in columns], schema=DOCUMENTS))
             yield pa.RecordBatch.from_pylist([{"part": part, "ids": f"{name}.ids.arrow", "documents": f"{name}.documents.arrow", "n_tokens": total}])
 
+    context = docs.sparkSession.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(folder)
+    folder = target.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(target).toString()
     store, path = place(folder)
     store.create_dir(path, recursive=True)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -74,8 +74,8 @@ def test_tiles_find_every_component():
 
 def test_contamination_matches_brute_force(spark, docs, none):
     texts = made_up_texts()
-    items = {"b": " ".join(texts[3].split()[25:45]), "a": "ONE", "c": None, "d": "  ", "e": " ".join(texts[0].split()[:12])}
-    bench = spark.createDataFrame([*items.items(), (None, "one")], "item_id string, text string")
+    items = {"b": " ".join(texts[3].split()[25:45]), "a": "ONE", "c": None, "d": "  ", "e": " ".join(texts[0].split()[:12]), None: texts[7][:200]}
+    bench = spark.createDataFrame([*items.items()], "item_id string, text string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     found = by_id(phrases.contamination(docs, bench))
     for i, text in enumerate(texts):
@@ -88,6 +88,7 @@ def test_contamination_matches_brute_force(spark, docs, none):
                     if own[at: at + n] == w[k: k + n]:
                         hit |= set(range(at, at + n))
                         ids.add(item)
+        ids.discard(None)
         digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
         assert found[i][1:] == (len(own), len(hit), len(ids), digest, bool(hit) and 20 * len(hit) >= len(own))
     assert phrases.contamination(none, bench).count() == 0
@@ -117,6 +118,14 @@ def test_repeated_passages_match_brute_force(docs, none, often, monkeypatch):
     assert passages.drop_repeated(none).count() == 0
 
 
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    # Made-up words; the second row of document 1 holds no passage of document 0.
+    text = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(0, text(0, 80)), (1, text(10, 75) + " end"), (1, text(500, 900)), (1, text(500, 560)), (2, text(520, 600)), (2, "short")]
+    found = passages.drop_repeated(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found.collect()) == [(0, 80, 0), (1, 60, 0), (1, 66, 65), (1, 400, 0), (2, 1, 0), (2, 80, 80)]
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(0, 0.3, 8).tolist()) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 330)]
@@ -221,6 +230,30 @@ def test_licences(docs, none):
     assert licences.scan(docs).where("size(licences) > 0").count() == 0 == licences.scan(none).count()
 
 
+@pytest.mark.parametrize(("notice", "name"), [
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not distributed, write to us.", "MPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("Released under the BSD license", "BSD"),
+    ("This software is released under the 3-clause BSD license.", "BSD-3-Clause"),
+    ("Licensed under the GPL v3", "GPL-3.0-only"),
+    ("Licensed under the GNU Lesser General Public License v2 or later.", "LGPL-2.0-or-later"),
+    ("CC0 1.0 Universal", "CC0-1.0"),
+    ("MIT licensed", "MIT"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("Creative Commons Attribution 4.0 International", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("Available under the Apache 2.0 license.", "Apache-2.0"),
+])
+def test_common_notices(notice, name):
+    for text in (notice, f"Some words first.\n\n{notice}\n\nAnd some after"):
+        assert licences.HINTS.search(text) and licences.licences(licences.sentence_ids(text)) == [name]
+
+
+@pytest.mark.parametrize("text", ["The driver lost his license.", "License plate 2", "Creative commons are shared fields.", "He licensed it to a friend"])
+def test_words_about_licences_are_no_notice(text):
+    assert licences.licences(licences.sentence_ids(text)) == []
+
+
 def test_licence_words_broken_over_lines(spark):
     texts = ["This work is released into the public\ndomain.", "All  rights reserved.", "# This work is placed in the public\n# domain."]
     found = by_id(licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
@@ -259,6 +292,9 @@ def test_held_out_accuracy(labelled, scores, label):
     docs, labels = labelled
     found = scores(docs, labels)
     assert found.count() == 603 and found.where("score is null or score not between 0 and 1").count() == 0
+    if label == "quality":  # the filter keeps what the scores accept, and a column of any name
+        good = quality.drop_low_quality(docs.withColumn("_score", F.lit("x")), labels)
+        assert good.columns == ["doc_id", "text", "_score"] and good.where("_score = 'x'").count() == found.where("predicted = 1").count()
     right = found.join(labels, "doc_id").where("held_out").agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
     assert right > 0.97
     assert scores(docs, labels.limit(0)).count() == 603
