@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from compare import diff_rows, spark_rows
-from meteoflow.operators import backtest
+from meteoflow.operators import backtest, forecast
 from meteoflow.plans import forecasts
 
 
@@ -32,3 +32,21 @@ def test_next_day_forecast_is_the_same_after_a_restart(spark, small_dir, scratch
     again = spark_rows(forecasts.next_day_station_forecast(spark, small_dir, f"{scratch}/work"))
     assert first and len(first) % 11 == 0
     assert diff_rows(first, again, rel=1e-7) is None
+
+
+def test_many_targets_of_a_moment_meet_the_stations_in_blocks(spark, monkeypatch):
+    """Stations and targets are never joined row by row, and dealing the targets out changes no forecast."""
+    day, later = dt.date(2001, 7, 1), dt.date(2001, 7, 2)
+    readings = spark.createDataFrame([(str(i), day, "08:30:00", float(i), "G") for i in range(12)] + [("12", day, "08:30:00", float("inf"), "G")],
+                                     "station string, obs_date date, obs_time string, value double, quality string")
+    catalog = spark.createDataFrame([(str(i), 55.0 + i / 2, 15.0) for i in range(13)], "station string, lat double, lon double")
+    targets = catalog.selectExpr("cast(station as long) target_id", "lat target_lat", "lon target_lon", f"date'{later}' target_date",
+                                 "'08:30:00' target_time", "station")
+    whole = forecast.kernel_forecast_sweep(readings, catalog, targets, exclude_station=True)
+    assert "MapCoGroupsInArrow" in whole._jdf.queryExecution().toString()
+    got = {r.target_id: r.predicted_sum for r in whole.collect()}
+    assert got[0] == float("inf") and 0 < got[12] < 11  # only station 12's own forecast leaves its reading out
+    monkeypatch.setattr(forecast, "TARGETS_AT_ONCE", 2)
+    monkeypatch.setattr(forecast, "CELLS_AT_ONCE", 13)
+    blocks = forecast.kernel_forecast_sweep(readings, catalog, targets, exclude_station=True)
+    assert {r.target_id: r.predicted_sum for r in blocks.collect()} == pytest.approx(got)
