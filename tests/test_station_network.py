@@ -165,3 +165,13 @@ def test_each_outage_is_alerted_once_also_after_a_restart(spark, scratch):
     for work in ("one", "all"):
         found = S.station_outages(spark, f"{scratch}/{work}").select("station", *(F.unix_timestamp(c) for c in ("last_received_at", "alert_at"))).collect()
         assert sorted(tuple(r) for r in found) == [(s, int(at(a).timestamp()), int(at(b).timestamp())) for s, a, b in want]
+
+
+def test_a_deadline_meets_the_arrivals_of_one_hour_only(spark):
+    """Made-up arrivals with a gap of days: deadlines before all, within an hour, in the gap, on an arrival and after all."""
+    arrivals = [dt.datetime(2016, 3, 1, 8, m) for m in (5, 20, 50)] + [dt.datetime(2016, 3, 9, 1)]
+    batch = spark.createDataFrame([(t,) for t in arrivals], "received_at timestamp")
+    ends = [dt.datetime(2016, 1, 1), arrivals[0], dt.datetime(2016, 3, 1, 8, 30), arrivals[2], dt.datetime(2016, 3, 5), arrivals[3], None]
+    reports = spark.createDataFrame([(str(i), t) for i, t in enumerate(ends)], "station string, deadline timestamp")
+    got = {r.deadline: r.alert_at for r in S.first_arrival_after(reports, batch).collect()}
+    assert got == {t: next((a for a in arrivals if t and a > t), None) for t in ends}
