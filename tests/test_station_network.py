@@ -175,3 +175,12 @@ def test_a_deadline_meets_the_arrivals_of_one_hour_only(spark):
     reports = spark.createDataFrame([(str(i), t) for i, t in enumerate(ends)], "station string, deadline timestamp")
     got = {r.deadline: r.alert_at for r in S.first_arrival_after(reports, batch).collect()}
     assert got == {t: next((a for a in arrivals if t and a > t), None) for t in ends}
+
+
+def test_neighbour_search_widens_for_those_that_lack_some(spark):
+    """A dense group, where few kilometres are enough, and a lone station 1.5 degrees off that needs the whole distance."""
+    places = [(f"{i:02}", 58.0 + i * 0.01, 15.0) for i in range(40)] + [("far", 56.5, 15.0)]
+    stations = spark.createDataFrame(places, "station string, lat double, lon double")
+    values = spark.createDataFrame([(s, 2001, float(i)) for i, (s, _, _) in enumerate(places)], "station string, year int, anomaly double")
+    got = {r.station: (r.others, r.n_neighbours) for r in N.neighbour_anomalies(values.select("station", "year"), values, stations, "year", 2, 200.0).collect()}
+    assert len(got) == 41 and got["far"] == (0.5, 2) and got["00"] == (1.5, 2) and got["39"] == (37.5, 2)
