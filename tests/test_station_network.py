@@ -184,3 +184,16 @@ def test_neighbour_search_widens_for_those_that_lack_some(spark):
     values = spark.createDataFrame([(s, 2001, float(i)) for i, (s, _, _) in enumerate(places)], "station string, year int, anomaly double")
     got = {r.station: (r.others, r.n_neighbours) for r in N.neighbour_anomalies(values.select("station", "year"), values, stations, "year", 2, 200.0).collect()}
     assert len(got) == 41 and got["far"] == (0.5, 2) and got["00"] == (1.5, 2) and got["39"] == (37.5, 2)
+
+
+def test_neighbours_are_looked_up_once_for_a_month(spark):
+    days = [dt.date(2001, 6, 1) + dt.timedelta(i) for i in range(61)]
+    values = spark.createDataFrame([(s, d, float(i * k)) for i, s in enumerate("abcd") for k, d in enumerate(days) if (s, k % 3) != ("b", 0)],
+                                   "station string, obs_date date, anomaly double")
+    places = catalog(spark, [("a", 58.0, 15.0), ("b", 58.01, 15.0), ("c", 58.03, 15.0), ("d", 58.06, 15.0)])
+    wanted = spark.createDataFrame([("a", d) for d in [*days, dt.date(2002, 1, 1)]], "station string, obs_date date")
+    plans = {}
+    for name, block in (("day", None), ("month", F.trunc("obs_date", "month"))):
+        found = N.neighbour_anomalies(wanted, values, places, "obs_date", 2, 200.0, block)
+        plans[name] = {r.obs_date: (r.others, r.n_neighbours) for r in found.collect()}
+    assert plans["month"] == plans["day"] == {d: (2.5 * k if k % 3 == 0 else 1.5 * k, 2) for k, d in enumerate(days)}
