@@ -47,8 +47,13 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:
-    """Exact sum and number of values per station and day (usable readings expected)."""
-    return readings.groupBy("station", "obs_date").agg(
+    """Exact sum and number of values per station and day (usable readings expected).
+
+    Most days have one or two values, so sums made before the shuffle would
+    fill a task's memory with almost as many groups as readings. The readings
+    are dealt out by day first.
+    """
+    return readings.repartition("station", "obs_date").groupBy("station", "obs_date").agg(
         exact_sum("value").alias("daily_precip"), F.count("value").alias("n_readings")
     )
 

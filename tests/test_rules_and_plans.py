@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobs import job
 from meteoflow.functions.lines import parse_reading_lines, parse_station_lines
 from meteoflow.operators import climate as C
+from meteoflow.session import TASK_BYTES, small_tasks
 from meteoflow.sources import tables as T
 
 # Made-up delivery lines, each breaking (or passing) one rule.
@@ -126,3 +127,24 @@ def test_strict_text_reader_rejects_a_header(spark, tmp_path):
     with pytest.raises(Exception):
         text.read_temperature(spark, str(path), strict=True).collect()
     assert text.read_temperature(spark, str(path), strict=False).count() == 1
+
+
+@pytest.mark.parametrize("name", ["station_daily_precipitation"])
+def test_readings_are_dealt_out_by_day_before_they_are_summed(spark, small_dir, name):
+    """Sums made before the shuffle would keep a group for almost every reading in a task's memory."""
+    lines = job(name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString().split("\n")
+    daily = [i for i, x in enumerate(lines) if "Aggregate(keys=[station#" in x and ", obs_date#" in x and "partial_" in x]
+    assert daily and all("Exchange hashpartitioning(station#" in lines[i + 1] for i in daily)
+
+
+def test_task_sizes_are_lowered_but_never_raised(spark):
+    key, other = TASK_BYTES
+    before = {k: spark.conf.get(k) for k in TASK_BYTES}
+    try:
+        spark.conf.set(key, "128m")
+        spark.conf.set(other, "1m")
+        small_tasks(spark)
+        assert (spark.conf.get(key), spark.conf.get(other)) == (str(TASK_BYTES[key]), "1m")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
