@@ -130,7 +130,7 @@ def test_strict_text_reader_rejects_a_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["station_daily_precipitation", "station_max_daily_precipitation", "rainfall_return_levels",
-                                  "station_dry_spells"])
+                                  "station_dry_spells", "yearly_warm_wet_screen"])
 def test_readings_are_dealt_out_by_day_before_they_are_summed(spark, small_dir, name):
     """Sums made before the shuffle would keep a group for almost every reading in a task's memory."""
     lines = job(name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString().split("\n")
