@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.columns import usable
-from meteoflow.operators.readings import tagged_union
+from meteoflow.operators.readings import dealt_by_day, tagged_union
 from meteoflow.operators.stations import bounded_broadcast, members, station_positions
 from meteoflow.sources.store import stored
 
@@ -20,8 +20,10 @@ READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality"]
 
 def copy_groups(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """One row per group of identical readings of each kind, with ``n_copies``."""
-    both = tagged_union(temperature.select(*READING_COLUMNS), precipitation.select(*READING_COLUMNS))
-    return both.groupBy("kind", *READING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    def copies(readings: DataFrame) -> DataFrame:
+        return dealt_by_day(readings.select(*READING_COLUMNS)).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+
+    return tagged_union(copies(temperature), copies(precipitation)).select("kind", *READING_COLUMNS, "n_copies")
 
 
 def repeated_readings(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def deduplicated(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     Rows of one slot that differ in value or quality are all kept. Running it
     on its own output changes nothing.
     """
-    both = tagged_union(temperature.select(*READING_COLUMNS), precipitation.select(*READING_COLUMNS))
-    return both.select("kind", *READING_COLUMNS).distinct()
+    single = [dealt_by_day(readings.select(*READING_COLUMNS)).distinct() for readings in (temperature, precipitation)]
+    return tagged_union(*single).select("kind", *READING_COLUMNS)
 
 
 def conflicting_slots(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:

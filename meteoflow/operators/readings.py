@@ -46,14 +46,18 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
-    """Exact sum and number of values per station and day (usable readings expected).
+def dealt_by_day(readings: DataFrame) -> DataFrame:
+    """Readings dealt out by station and day, for groups of one or two readings.
 
-    Most days have one or two values, so sums made before the shuffle would
-    fill a task's memory with almost as many groups as readings. The readings
-    are dealt out by day first.
+    Grouped before the shuffle, they would fill a task's memory with almost as
+    many groups as readings.
     """
-    return readings.repartition("station", "obs_date").groupBy("station", "obs_date").agg(
+    return readings.repartition("station", "obs_date")
+
+
+def daily_totals(readings: DataFrame) -> DataFrame:
+    """Exact sum and number of values per station and day (usable readings expected)."""
+    return dealt_by_day(readings).groupBy("station", "obs_date").agg(
         exact_sum("value").alias("daily_precip"), F.count("value").alias("n_readings")
     )
 

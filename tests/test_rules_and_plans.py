@@ -138,6 +138,18 @@ def test_readings_are_dealt_out_by_day_before_they_are_summed(spark, small_dir,
     assert daily and all("Exchange hashpartitioning(station#" in lines[i + 1] for i in daily)
 
 
+def grouped_after_the_shuffle(df) -> bool:
+    """Whether the first grouping of both reading tables gets its rows dealt out by station and day."""
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    dealt = [i for i, x in enumerate(lines) if "Exchange hashpartitioning(station#" in x and ", obs_date#" in x]
+    return len(dealt) == 2 and all("Aggregate(" in lines[i - 1] and "Aggregate(" not in lines[i + 1] for i in dealt)
+
+
+@pytest.mark.parametrize("name", ["deduplicate_reading_history", "repeated_reading_report"])
+def test_copies_are_grouped_after_the_shuffle_alone(spark, small_dir, name):
+    assert grouped_after_the_shuffle(job(name)(spark, small_dir))
+
+
 def test_task_sizes_are_lowered_but_never_raised(spark):
     key, other = TASK_BYTES
     before = {k: spark.conf.get(k) for k in TASK_BYTES}
