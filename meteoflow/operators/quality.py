@@ -50,8 +50,13 @@ def conflicting_slots(temperature: DataFrame, precipitation: DataFrame) -> DataF
     slot = ["kind", "station", "obs_date", "obs_time"]
     both = tagged_union(temperature.select(*READING_COLUMNS), precipitation.select(*READING_COLUMNS))
     v = F.when(usable("value"), F.col("value"))
-    ranges = both.groupBy(*slot).agg(F.count(F.lit(1)).alias("n_rows"), F.min(v).alias("min_value"), F.max(v).alias("max_value"))
-    found = stored(ranges.filter("min_value < max_value"), "conflicting-slots").alias("s")
+
+    def ranges(readings: DataFrame) -> DataFrame:
+        rows = dealt_by_day(readings.select(*slot[1:], v.alias("value")))
+        return rows.groupBy(*slot[1:]).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+    found = stored(tagged_union(ranges(temperature), ranges(precipitation)).filter("min_value < max_value"), "conflicting-slots").alias("s")
     readings = both.filter(usable("value")).select(*slot, "value").alias("r")
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in slot]
     return readings.join(bounded_broadcast(found), same).groupBy(*[f"s.{c}" for c in slot], "n_rows", "min_value", "max_value").agg(

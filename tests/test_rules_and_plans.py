@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobs import job
 from meteoflow.functions.lines import parse_reading_lines, parse_station_lines
 from meteoflow.operators import climate as C
+from meteoflow.operators import quality as Q
 from meteoflow.session import TASK_BYTES, small_tasks
 from meteoflow.sources import tables as T
 
@@ -150,6 +151,13 @@ def test_copies_are_grouped_after_the_shuffle_alone(spark, small_dir, name):
     assert grouped_after_the_shuffle(job(name)(spark, small_dir))
 
 
+def test_conflicts_are_grouped_after_the_shuffle_alone(spark, small_dir, monkeypatch):
+    found = []
+    monkeypatch.setattr(Q, "stored", lambda df, purpose: found.append(df) or df)
+    job("conflicting_reading_report")(spark, small_dir)
+    assert len(found) == 1 and grouped_after_the_shuffle(found[0])
+
+
 def test_task_sizes_are_lowered_but_never_raised(spark):
     key, other = TASK_BYTES
     before = {k: spark.conf.get(k) for k in TASK_BYTES}
