@@ -123,6 +123,18 @@ def latest_per_slot(delivered: DataFrame, keys: list[str] | None = None) -> Data
     return best.select(*keys, *[F.col(f"best.{c}").alias(c) for c in order + rest])
 
 
+def without_slots(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """History rows whose slot has no delivered reading.
+
+    Most deliveries bring days that the history doesn't reach yet. Their slots
+    replace nothing, so only those between its first and last day are looked up.
+    """
+    day = F.unix_date("obs_date")
+    first, last = history.agg(F.min(day), F.max(day)).first()
+    slots = delivered.select(*SLOT).filter(day.between(F.lit(first), F.lit(last)))
+    return history.join(bounded_broadcast(slots, MAX_BROADCAST_SLOTS), SLOT, "left_anti")
+
+
 def merge_into_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert delivered readings into a reading history.
 
@@ -133,9 +145,7 @@ def merge_into_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
     delivered lines are parsed once.
     """
     winners = stored(latest_per_slot(delivered.select(*READING_COLUMNS, *SOURCE_COLUMNS)), "delivered-readings")
-    slots = bounded_broadcast(winners.select(*SLOT), MAX_BROADCAST_SLOTS)
-    kept = history.select(*READING_COLUMNS).join(slots, SLOT, "left_anti")
-    return kept.unionByName(winners.select(*READING_COLUMNS))
+    return without_slots(history.select(*READING_COLUMNS), winners).unionByName(winners.select(*READING_COLUMNS))
 
 
 def apply_station_lines(catalog_positions: DataFrame, delivered_positions: DataFrame) -> DataFrame:

@@ -83,6 +83,24 @@ def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history, history_p
     assert [tuple(r) for r in q] == [(2, "value")]
 
 
+def test_merge_looks_up_only_slots_of_the_days_in_the_history(spark, history, monkeypatch):
+    """Two of the three delivered slots are newer than the history, so the one left is few enough to broadcast."""
+    monkeypatch.setattr(D, "MAX_BROADCAST_SLOTS", 1)
+    # Made-up delivery lines.
+    lines = [("temperature-readings_a.csv", i, f"7;{day};06:00:00;5.0;G", T3)
+             for i, day in enumerate(["2016-04-30", "2016-05-01", "2016-05-02"])]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = D.merge_into_history(history, D.accepted_readings(landing(spark, lines), "temperature", first_only=False))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        new = [("7", dt.date(2016, 4, 30) + dt.timedelta(i), "06:00:00", 5.0, "G") for i in range(3)]
+        assert diff_rows(spark_rows(merged), [*new, HISTORY[2]]) is None
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_merge_keeps_later_delivery_when_an_earlier_one_arrives_late(spark, tmp_path, history_path):
     work = str(tmp_path / "merge")
     PD.run_merge_deliveries(spark, landing(spark, SECOND), history_path, "temperature", work)
