@@ -231,10 +231,11 @@ def merge_with_lineage(current: DataFrame, delivered: DataFrame) -> DataFrame:
     Rows that came from earlier deliveries compete again with the new ones,
     so a delivery that arrives late never beats a later delivery of its slot;
     rows without lineage are replaced whenever their slot has a delivery.
-    Applying the same deliveries again changes nothing.
+    Applying the same deliveries again changes nothing. The winners are stored
+    first, as the merged rows are read more than once while they are sorted.
     """
     candidates = current.filter(F.col("received_at").isNotNull()).unionByName(
         delivered.select(*READING_COLUMNS, *LINEAGE_COLUMNS))
-    winners = latest_per_slot(candidates)
-    kept = current.filter(F.col("received_at").isNull()).join(winners.select(*SLOT), SLOT, "left_anti")
+    winners = stored(latest_per_slot(candidates), "latest-readings")
+    kept = without_slots(current.filter(F.col("received_at").isNull()), winners)
     return kept.unionByName(winners.select(*kept.columns))

@@ -153,7 +153,7 @@ def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history_pat
     if batch.isEmpty():
         return {"merged_deliveries": 0, "months": []}
     new_lines = own.join(batch, ["file_name", "received_at"], "left_semi")
-    parsed = D.parse_reading_lines(new_lines)
+    parsed = stored(D.parse_reading_lines(new_lines), "parsed-lines")
     delivered = parsed.filter(F.col("reason").isNull()).select(*D.READING_COLUMNS, *D.SOURCE_COLUMNS)
     months = _delivered_months(delivered)
     base_version = latest_version(spark, f"{root}/manifest")

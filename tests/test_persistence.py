@@ -101,6 +101,13 @@ def test_merge_looks_up_only_slots_of_the_days_in_the_history(spark, history, mo
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_merge_run_parses_lines_once(spark, tmp_path, history_path, monkeypatch):
+    seen, merge = [], D.merge_with_lineage
+    monkeypatch.setattr(D, "merge_with_lineage", lambda current, delivered: seen.append(delivered) or merge(current, delivered))
+    PD.run_merge_deliveries(spark, landing(spark, SECOND), history_path, "temperature", str(tmp_path / "merge"))
+    assert len(seen) == 1 and "RLIKE" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_keeps_later_delivery_when_an_earlier_one_arrives_late(spark, tmp_path, history_path):
     work = str(tmp_path / "merge")
     PD.run_merge_deliveries(spark, landing(spark, SECOND), history_path, "temperature", work)
