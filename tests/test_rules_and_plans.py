@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +141,16 @@ def test_readings_are_dealt_out_by_day_before_they_are_summed(spark, small_dir,
     assert daily and all("Exchange hashpartitioning(station#" in lines[i + 1] for i in daily)
 
 
+@pytest.mark.parametrize("name", ["station_max_daily_precipitation"])
+def test_larger_tables_are_shuffled_in_more_parts(spark, small_dir, monkeypatch, name):
+    """With a fixed number of parts, the groups in a task's memory would grow with the table."""
+    own_settings = spark.newSession()
+    monkeypatch.setitem(TASK_BYTES, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    plan = job(name)(own_settings, small_dir)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"Exchange hashpartitioning\(station#\d+, obs_date#\d+, (\d+)\)", plan)]
+    assert parts and min(parts) >= os.path.getsize(f"{small_dir}/precipitation_readings.parquet") // 1000
+
+
 def grouped_after_the_shuffle(df) -> bool:
     """Whether the first grouping of both reading tables gets its rows dealt out by station and day."""
     lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
