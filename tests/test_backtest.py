@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -50,3 +51,12 @@ def test_many_targets_of_a_moment_meet_the_stations_in_blocks(spark, monkeypatch
     monkeypatch.setattr(forecast, "CELLS_AT_ONCE", 13)
     blocks = forecast.kernel_forecast_sweep(readings, catalog, targets, exclude_station=True)
     assert {r.target_id: r.predicted_sum for r in blocks.collect()} == pytest.approx(got)
+
+
+def test_seasonal_readings_are_shuffled_once(spark, small_dir):
+    """Both sums by station and clock time work on readings dealt out by these two."""
+    plan = forecasts.kernel_forecast_leave_station_out(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\), (\w+)", plan)
+    by_time = [keys for keys, _ in dealt if "tsec#" in keys]
+    assert len(by_time) == 1 and re.match(r"station#\d+, tsec#\d+, \d+$", by_time[0])
+    assert not any(keys.startswith("station#") for keys, why in dealt if why == "REPARTITION_BY_NUM")
