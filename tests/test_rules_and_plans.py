@@ -141,7 +141,8 @@ def test_readings_are_dealt_out_by_day_before_they_are_summed(spark, small_dir,
     assert daily and all("Exchange hashpartitioning(station#" in lines[i + 1] for i in daily)
 
 
-@pytest.mark.parametrize("name", ["station_max_daily_precipitation", "rainfall_return_levels"])
+@pytest.mark.parametrize("name", ["station_max_daily_precipitation", "rainfall_return_levels",
+                                  "station_dry_spells"])
 def test_larger_tables_are_shuffled_in_more_parts(spark, small_dir, monkeypatch, name):
     """With a fixed number of parts, the groups in a task's memory would grow with the table."""
     own_settings = spark.newSession()
