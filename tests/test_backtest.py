@@ -60,3 +60,15 @@ def test_seasonal_readings_are_shuffled_once(spark, small_dir):
     by_time = [keys for keys, _ in dealt if "tsec#" in keys]
     assert len(by_time) == 1 and re.match(r"station#\d+, tsec#\d+, \d+$", by_time[0])
     assert not any(keys.startswith("station#") for keys, why in dealt if why == "REPARTITION_BY_NUM")
+
+
+def test_history_pairs_need_no_shuffle_when_many_tasks_scan(spark, small_dir):
+    """Only a table that few tasks scan is spread before each reading is paired with the targets."""
+    def plan(session) -> str:
+        return forecasts.target_history_weights(session, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+    many = spark.newSession()
+    many.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    many.conf.set("spark.sql.files.openCostInBytes", "1")
+    assert "RoundRobinPartitioning" in plan(spark)
+    assert "RoundRobinPartitioning" not in plan(many)
