@@ -16,6 +16,9 @@ from meteoflow.operators.stations import bounded_broadcast, members, station_pos
 from meteoflow.sources.store import stored
 
 READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality"]
+# The same columns for a shuffle of whole readings. Spark stores a row's numbers before its texts, so date, value
+# and time, which differ from reading to reading, lie side by side and the rest compresses better.
+SHUFFLED_COLUMNS = ["obs_time", "station", "quality", "obs_date", "value"]
 
 
 def copy_groups(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def deduplicated(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     Rows of one slot that differ in value or quality are all kept. Running it
     on its own output changes nothing.
     """
-    single = [dealt_by_day(readings.select(*READING_COLUMNS)).distinct() for readings in (temperature, precipitation)]
+    single = [dealt_by_day(readings.select(*SHUFFLED_COLUMNS)).distinct() for readings in (temperature, precipitation)]
     return tagged_union(*single).select("kind", *READING_COLUMNS)
 
 

@@ -5,6 +5,7 @@ and no Python evaluation in the reports."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
@@ -164,6 +165,37 @@ def test_copies_are_grouped_after_the_shuffle_alone(spark, small_dir, name):
     assert grouped_after_the_shuffle(job(name)(spark, small_dir))
 
 
+def shuffled_bytes(df) -> int:
+    """Bytes that the shuffles of ``df`` write."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        inner = [node.plan()] if kind.endswith("QueryStageExec") else []
+        nodes += inner + [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_readings_compress_well_where_copies_are_removed(spark, small_dir):
+    both = [T.temperature(spark, small_dir), T.precipitation(spark, small_dir)]
+    as_stored = sum(shuffled_bytes(readings.repartition("station", "obs_date")) for readings in both)
+    assert 0 < shuffled_bytes(Q.deduplicated(*both)) < 0.95 * as_stored
+
+
+def test_only_exact_copies_are_removed(spark):
+    """NULL equals NULL and NaN equals NaN; a blank or another value makes another reading."""
+    day, nan = dt.date(2000, 1, 1), float("nan")
+    rows = [("1", day, "06:00:00", 1.0, "G"), ("1", day, "06:00:00", 1.0, "G "), ("1", day, "06:00:00", 1.5, "G"),
+            ("1", day, "06:00:00", nan, None), ("1", day, None, None, None), (None, None, "G", None, "06:00:00")]
+    readings = spark.createDataFrame(rows * 2, T.READING_SCHEMA)
+    found = Q.deduplicated(readings, readings.limit(0))
+    assert found.columns == ["kind", *T.READING_SCHEMA.names]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(str(("temperature", *row)) for row in rows)
+
+
 def test_conflicts_are_grouped_after_the_shuffle_alone(spark, small_dir, monkeypatch):
     found = []
     monkeypatch.setattr(Q, "stored", lambda df, purpose: found.append(df) or df)
