climate_report_suite: related reports share one scan of the temperatures

Symptom: Eight of the nine reports scanned all temperature readings, each for itself.
Evidence: Four of them need only the extremes of each station and year, and two only how often each warm value occurs in a month.
Fix: The first report that needs such condensed readings stores them, and the others read those; a failed attempt isn't kept, so reports still fail alone.
Effect: at 1 GB of input CPU 1625 -> 1537 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.53 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8032 -> 7463 s, shuffle 32.74 -> 32.77 GB, spill 0.00 -> 0.00 GB, read 35.56 -> 21.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 270 -> 270 MB; with hot keys, at 1 GB of input CPU 1559 -> 1568 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.53 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -75,6 +75,30 @@ def readings_clock_cycle(temperature: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- condensed readings
+
+
+def station_year_extremes(temperature: DataFrame) -> DataFrame:
+    """Highest and lowest usable reading of every station-year, dated the first day of the year.
+
+    Reports on yearly and all-time extremes give the same rows over these few readings as over all.
+    """
+    year = F.trunc("obs_date", "year").alias("obs_date")
+    both = usable_readings(temperature).groupBy("station", year).agg(F.max("value").alias("hi"), F.min("value").alias("lo"))
+    return both.select("station", "obs_date", F.explode(F.array("hi", "lo")).alias("value"))
+
+
+def monthly_warm_values(temperature: DataFrame, first_year: int = 1950, last_year: int = 2014,
+                        threshold: float = 10.0) -> DataFrame:
+    """Each value above the threshold once per month, dated the first day of the month, with its ``n_readings``.
+
+    The monthly counts of warm readings and of warm values give the same rows over these as over all readings.
+    """
+    month = F.trunc("obs_date", "month").alias("obs_date")
+    warm = above(usable_readings(temperature, first_year, last_year), threshold)
+    return warm.groupBy(month, "value").agg(F.count(F.lit(1)).alias("n_readings"))
+
+
 # ---------------------------------------------------------------- yearly reports
 
 
@@ -162,11 +186,15 @@ def _warm(temperature: DataFrame, first_year: int, last_year: int, threshold: fl
 
 def monthly_warm_counts(temperature: DataFrame, first_year: int = 1950, last_year: int = 2014,
                         threshold: float = 10.0) -> DataFrame:
-    """Number of readings strictly above the threshold per (year, month)."""
+    """Number of readings strictly above the threshold per (year, month).
+
+    A row counts once, or ``n_readings`` times where the table has that column.
+    """
+    n = F.sum("n_readings") if "n_readings" in temperature.columns else F.count(F.lit(1))
     return (
         _warm(temperature, first_year, last_year, threshold)
         .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("n_readings"))
+        .agg(n.alias("n_readings"))
         .orderBy(F.desc("n_readings"), F.desc("year"), F.desc("month"))
     )
 

@@ -176,6 +176,37 @@ def test_report_suite_writes_nine_folders_and_refuses_reuse(spark, small_dir, tm
     assert all(n is None for _, n in again)
 
 
+def test_report_suite_scans_temperatures_once_for_related_reports(spark, odd_dir, tmp_path, monkeypatch):
+    """The odd tables hold missing values, NaNs and repeated rows; every report is as over all readings."""
+    from meteoflow.operators import climate as C
+    from meteoflow.sources import tables as T
+
+    readings, rain, loads = T.temperature(spark, odd_dir), T.precipitation(spark, odd_dir), []
+    monkeypatch.setattr(suite.T, "temperature", lambda *_: loads.append(1) or readings)
+    suite.run_climate_reports(spark, odd_dir, str(tmp_path / "reports"))
+    assert len(loads) == 4
+    want = {"yearly_temperature_extremes": C.yearly_extremes(readings), "station_yearly_min_temperature": C.station_yearly_min(readings),
+            "station_yearly_max_temperature": C.station_yearly_max(readings), "monthly_warm_reading_counts": C.monthly_warm_counts(readings),
+            "monthly_warm_distinct_temperatures": C.monthly_warm_distinct(readings), "warm_wet_station_screen": C.warm_wet_screen(readings, rain)}
+    for name, report in want.items():
+        got = store.read_report(spark, str(tmp_path / "reports" / name), report.schema)
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in report.collect()], name
+
+
+def test_condensed_readings_keep_those_without_date_or_station(spark):
+    from meteoflow.operators import climate as C
+    from meteoflow.sources import tables as T
+
+    day, nan = dt.date(2000, 7, 31), float("nan")
+    rows = [("1", None, None, 26.0, None), ("1", day, None, 25.0, None), (None, day, None, 27.0, None), (None, day, None, 27.0, None),
+            ("2", day, None, nan, None), ("2", day, None, None, None)]
+    readings = spark.createDataFrame(rows, T.READING_SCHEMA)
+    for report in (C.station_alltime_max, C.station_yearly_min, C.station_yearly_max, C.yearly_extremes):
+        assert {*report(C.station_year_extremes(readings)).collect()} == {*report(readings).collect()} != set()
+    for report in (C.monthly_warm_counts, C.monthly_warm_distinct):
+        assert report(C.monthly_warm_values(readings)).collect() == report(readings).collect() != []
+
+
 def test_merge_rewrites_only_touched_months(spark, tmp_path):
     work = str(tmp_path / "merge")
     path = stored(spark, HISTORY + [("7", dt.date(1999, 1, 1), "06:00:00", 1.0, "G")], tmp_path)
