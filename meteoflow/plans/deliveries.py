@@ -157,7 +157,8 @@ def run_merge_deliveries(spark: SparkSession, lines: DataFrame, base_history_pat
     delivered = parsed.filter(F.col("reason").isNull()).select(*D.READING_COLUMNS, *D.SOURCE_COLUMNS)
     months = _delivered_months(delivered)
     base_version = latest_version(spark, f"{root}/manifest")
-    current = read_months(spark, root, D.HISTORY_DDL, months=months, version=base_version)
+    # Merging and sorting read these rows several times; the history isn't clustered by month, so finding them scans it whole.
+    current = stored(read_months(spark, root, D.HISTORY_DDL, months=months, version=base_version), "touched-months")
     merged = D.merge_with_lineage(current, delivered)
     version = write_months(merged, root, "obs_date", token=uuid.uuid4().hex, base_version=base_version,
                            months=months)

@@ -83,6 +83,15 @@ def test_merge_runs_apply_each_delivery_once(spark, tmp_path, history, history_p
     assert [tuple(r) for r in q] == [(2, "value")]
 
 
+def test_merge_finds_the_touched_months_in_the_history_once(spark, tmp_path, history, history_path, monkeypatch):
+    merge, seen = D.merge_with_lineage, []
+    monkeypatch.setattr(D, "merge_with_lineage", lambda current, delivered: seen.append(current) or merge(current, delivered))
+    PD.run_merge_deliveries(spark, landing(spark, FIRST), history_path, "temperature", str(tmp_path / "merge"))
+    touched = history.filter(F.month("obs_date") == 4).filter(F.year("obs_date") == 2016)
+    assert sorted(map(str, seen[0].select(*history.columns).collect())) == sorted(map(str, touched.collect())) != []
+    assert not [f for f in seen[0].inputFiles() if history_path in f]
+
+
 def test_merge_looks_up_only_slots_of_the_days_in_the_history(spark, history, monkeypatch):
     """Two of the three delivered slots are newer than the history, so the one left is few enough to broadcast."""
     monkeypatch.setattr(D, "MAX_BROADCAST_SLOTS", 1)
